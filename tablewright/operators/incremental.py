@@ -236,3 +236,57 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
     finally:
         if stage_batch:
             drop_stage(spark, table)
+
+
+# --- catching up on many batches at once ---------------------------------------------
+#
+# A schedule that fell behind (or a backfill) holds an ordered run of batches. Loading
+# them one by one costs one table rewrite per batch. The functions below give the table
+# that the one-by-one loads would leave, in one pass: each is a grouping or a join on the
+# key, so the work grows with the data, not with the number of batches.
+
+
+def delete_insert_batches(target: DataFrame, batches: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """The result of delete+insert of each batch in ``batch_col`` order, in one pass.
+
+    A key present in any batch ends with exactly the rows of its highest batch
+    (repeats kept); other keys keep their target rows.
+    """
+    last = batches.groupBy(key).agg(F.max(batch_col).alias("__tw_last"))
+    kept = target.join(last.select(key), target[key].eqNullSafe(last[key]), "left_anti")
+    latest = (batches.join(last, [key]).filter(F.col(batch_col) == F.col("__tw_last")).drop("__tw_last"))
+    return kept.unionByName(align(latest, target.columns))
+
+
+def merge_batches(target: DataFrame, batches: DataFrame, key: str, batch_col: str, order: list[str]) -> DataFrame:
+    """The result of merging each batch (reduced to its newest row per key) in ``batch_col`` order.
+
+    Run order decides: a key takes its row from its highest batch, the newest by
+    ``order`` within that batch, whatever the timestamps of earlier batches.
+    """
+    from tablewright.operators.snapshots import latest_per_key
+    newest = latest_per_key(batches, key, [batch_col, *order])
+    kept = target.join(newest.select(key), target[key].eqNullSafe(newest[key]), "left_anti")
+    return kept.unionByName(align(newest, target.columns, fill_missing=True,
+                                  types={f.name: f.dataType for f in target.schema.fields}))
+
+
+def high_water_batches(batches: DataFrame, cursor: str, batch_col: str, start_mark=None) -> DataFrame:
+    """Rows that run-by-run high-water appends would load, in one pass.
+
+    Before batch n the stored maximum is the greatest ``cursor`` of the batches
+    before it (or ``start_mark``): every run either loads its batch's maximum or
+    loads nothing above the mark. The per-batch maxima are one small aggregate
+    (one row per batch); a running maximum over them gives each batch's mark,
+    and the rows are joined to it by batch (a broadcast join at run time, as
+    adaptive execution sees one row per batch).
+    """
+    from pyspark.sql import Window
+    per_batch = batches.groupBy(batch_col).agg(F.max(cursor).alias("__tw_max"))
+    w = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(batch_col, F.max("__tw_max").over(w).alias("__tw_mark"))
+    if start_mark is not None:
+        marks = marks.withColumn("__tw_mark", F.greatest(F.col("__tw_mark"), F.lit(start_mark)))
+    joined = batches.join(marks, [batch_col])
+    return (joined.filter(F.col("__tw_mark").isNull() | (F.col(cursor) > F.col("__tw_mark")))
+            .select(*batches.columns))
