@@ -5,6 +5,7 @@ import pytest
 from tablewright.plans import column_jobs as cj
 from tablewright.plans import materializations as mz
 from tablewright.plans import quality as q
+from tablewright.plans import users
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,6 +28,7 @@ CASES = [
     (mz.active_flag_counts_job, mz.ACTIVE_FLAG_COUNTS_SQL),
     (mz.customer_emails_kind_change_job, mz.CUSTOMER_EMAILS_SQL),
     (mz.payments_by_month_job, mz.PAYMENTS_BY_MONTH_SQL),
+    (users.user_types_job, users.USER_TYPES_SQL),
 ]
 
 
