@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.materialize import (Layout, declared_types, drop_stage, partition_columns,
+from tablewright.operators.materialize import (Layout, declared_types, drop_stage, partition_columns, quote,
                                                relation_kind, stage, store_table, table_columns)
 from tablewright.operators.schema import align, reconcile, widen_columns
 
@@ -169,6 +169,51 @@ def append_into(batch: DataFrame, table: str) -> None:
     align(batch, table_columns(spark, table)).write.insertInto(table)
 
 
+def rewrite_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], parts: list[str],
+                       apply) -> list[dict]:
+    """Rewrite only the partitions a keyed load can change; the others keep their files.
+
+    Affected partitions are those the batch writes to and those holding
+    stored rows whose key is in the batch (a key can move between
+    partitions). Their new contents, ``apply(rows of those partitions)``, are
+    written with dynamic partition overwrite; an affected partition left with
+    no rows is dropped, since dynamic overwrite would keep it as it was. The
+    set of affected partitions is staged once (it has one row per partition)
+    and the stored rows are narrowed to it by a semi-join on the partition
+    columns, which dynamic partition pruning turns into a pruned scan.
+    Returns the partitions dropped.
+    """
+    target = spark.table(table)
+    batch_keys = batch.select(*keys).distinct()
+    matched = target.join(batch_keys, _match(target, batch_keys, keys), "left_semi").select(*parts)
+    affected = stage(batch.select(*parts).unionByName(matched).distinct(), table + "__tw_parts")
+    try:
+        scope = target.join(affected, [target[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
+        new = stage(apply(scope), table + "__tw_rows")
+        emptied = (affected.join(new.select(*parts).distinct(),
+                                 [affected[p].eqNullSafe(new[p]) for p in parts], "left_anti").collect())
+        insert_overwrite(new, table)
+        for row in emptied:
+            spec = ", ".join(f"`{p}` = {_sql_literal(row[p])}" for p in parts)
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")
+        return [r.asDict() for r in emptied]
+    finally:
+        drop_stage(spark, table + "__tw_parts")
+        drop_stage(spark, table + "__tw_rows")
+
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, (int, float)):
+        return str(v)
+    if isinstance(v, dt.datetime):
+        return f"TIMESTAMP_NTZ'{v.isoformat(sep=' ')}'"
+    if isinstance(v, dt.date):
+        return f"DATE'{v.isoformat()}'"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass
 class LoadReport:
     """What one incremental run did."""
@@ -227,11 +272,17 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
         elif chosen == "insert_overwrite":
             insert_overwrite(aligned, table)
         else:
-            if chosen == "merge":
-                new = merge_rows(current, aligned, keys, exclude_columns, predicates)
+            def apply(target: DataFrame) -> DataFrame:
+                if chosen == "merge":
+                    return merge_rows(target, aligned, keys, exclude_columns, predicates)
+                return delete_insert_rows(target, aligned, keys, predicates)
+
+            parts = partition_columns(spark, table)
+            if parts and keys:
+                rewrite_partitions(spark, table, aligned, keys, parts, apply)
             else:
-                new = delete_insert_rows(current, aligned, keys, predicates)
-            store_table(new, table, _current_layout(spark, table, layout), column_types=_bounded(spark, table))
+                store_table(apply(current), table, _current_layout(spark, table, layout),
+                            column_types=_bounded(spark, table))
         return LoadReport(table, chosen, added_columns=added, widened=widened)
     finally:
         if stage_batch:

@@ -103,3 +103,26 @@ def test_failed_build_keeps_old_table(spark, frames):
     with pytest.raises(Exception):
         store_table(bad, name)
     assert rows(spark.table(name)) == as_multiset(TARGET)
+
+
+def _files_of(spark, table, day):
+    return sorted(spark.table(table).filter(F.col("day") == day).inputFiles())
+
+
+@pytest.mark.parametrize("strategy", ["delete+insert", "merge"])
+def test_partitioned_keyed_load_rewrites_only_affected_partitions(spark, strategy):
+    from tablewright.operators.materialize import Layout
+    db = job_database(spark, "partitioned_keyed")
+    name = f"{db}.parted"
+    target = [(1, "a", 1), (2, "b", 1), (3, "c", 2), (5, "e", 4), (6, "f", 4)]
+    # key 3 moves from partition 2 to 3 (partition 2 empties); key 6 stays in 4; partition 1 is untouched
+    batch = [(3, "C", 3), (6, "F", 4), (7, "G", 3)]
+    t = spark.createDataFrame(target, SCHEMA)
+    b = spark.createDataFrame(batch, SCHEMA)
+    store_table(t, name, Layout(partition_by=("day",)))
+    untouched = _files_of(spark, name, 1)
+    inc.incremental(b, name, unique_key="k", strategy=strategy)
+    expected = (inc.merge_rows(t, b, "k") if strategy == "merge" else inc.delete_insert_rows(t, b, "k"))
+    assert rows(spark.table(name)) == rows(expected)
+    assert _files_of(spark, name, 1) == untouched
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 3
