@@ -33,10 +33,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import surrogate_key, timestamp_text
-from tablewright.operators.materialize import quote, relation_kind, store_table, table_columns
+from tablewright.operators.incremental import insert_overwrite
+from tablewright.operators.materialize import (Layout, drop_stage, quote, relation_kind, store_table,
+                                               table_columns)
 
 SCD_COLUMNS = ("scd_id", "scd_updated_at", "scd_valid_from", "scd_valid_to")
 
+# Layout column of stored histories: the run that closed a version ('yyyyMMddTHHmmss'
+# of its run time), or OPEN_PARTITION for open versions. A run overwrites the open
+# partition and adds one partition with the versions it closed; closed versions are
+# never read or rewritten again.
+CLOSED_BY = "scd_closed_by_run"
+OPEN_PARTITION = "open"
+HISTORY_LAYOUT_COLUMNS = (*SCD_COLUMNS, CLOSED_BY)
+
 
 class SnapshotError(ValueError):
     """A snapshot cannot run: bad configuration or a source with NULL or repeated keys."""
@@ -214,6 +224,44 @@ def snapshot_apply(history: DataFrame, changes: DataFrame) -> DataFrame:
     return closed.unionByName(new_rows)
 
 
+def run_tag(now: dt.datetime) -> str:
+    """Partition value naming a snapshot run."""
+    return now.strftime("%Y%m%dT%H%M%S")
+
+
+HISTORY_LAYOUT = Layout(partition_by=(CLOSED_BY,))
+
+
+def store_history(history: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    """Store a whole history table; versions already closed are filed under run ``now``."""
+    tag = F.when(F.col("scd_valid_to").isNull(), F.lit(OPEN_PARTITION)).otherwise(F.lit(run_tag(now)))
+    return store_table(history.withColumn(CLOSED_BY, tag), table, HISTORY_LAYOUT)
+
+
+def apply_changes(spark: SparkSession, table: str, changes: DataFrame, now: dt.datetime) -> None:
+    """Apply a change set to a stored history, rewriting only its open versions.
+
+    Only open versions can change: the open partition is rebuilt and the
+    versions closed by this run go to a new partition named after the run,
+    both in one dynamic partition overwrite. Applying the same changes again
+    closes nothing and skips inserted versions that are already open.
+    """
+    history = spark.table(table)
+    open_rows = history.filter(F.col(CLOSED_BY) == F.lit(OPEN_PARTITION)).drop(CLOSED_BY)
+    updated = snapshot_apply(open_rows, changes)
+    tag = F.when(F.col("scd_valid_to").isNull(), F.lit(OPEN_PARTITION)).otherwise(F.lit(run_tag(now)))
+    staged = table + "__tw_history" + "__tw_stage"
+    drop_stage(spark, table + "__tw_history")
+    updated.withColumn(CLOSED_BY, tag).write.format("parquet").partitionBy(CLOSED_BY).saveAsTable(staged)
+    try:
+        written = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(staged)}").collect()}
+        insert_overwrite(spark.table(staged), table)
+        if f"{CLOSED_BY}={OPEN_PARTITION}" not in written:
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({CLOSED_BY} = '{OPEN_PARTITION}')")
+    finally:
+        drop_stage(spark, table + "__tw_history")
+
+
 @dataclass
 class SnapshotReport:
     table: str
@@ -227,26 +275,26 @@ def snapshot(source: DataFrame, table: str, strategy: Strategy, now: dt.datetime
 
     ``now`` is the run time, resolved once per run. The first run stores the
     initial versions. Later runs add new source columns to the history, build
-    the change set against the open versions and rewrite the history with it.
+    the change set against the open versions and apply it, rewriting only the
+    open versions.
     """
     spark = source.sparkSession
     now = now or dt.datetime.now().replace(microsecond=0)
     if check_keys:
         check_source_keys(source, strategy.key)
     if relation_kind(spark, table) is None:
-        store_table(snapshot_initial(source, strategy, now), table)
+        store_history(snapshot_initial(source, strategy, now), table, now)
         return SnapshotReport(table, True, [])
-    history_cols = [c for c in table_columns(spark, table) if c not in SCD_COLUMNS]
+    history_cols = [c for c in table_columns(spark, table) if c not in HISTORY_LAYOUT_COLUMNS]
     lower = {c.lower() for c in history_cols}
     new_cols = [c for c in source.columns if c.lower() not in lower]
-    history = spark.table(table)
-    changes = snapshot_changes(history, source, strategy, now)
+    open_versions = spark.table(table).filter(F.col(CLOSED_BY) == F.lit(OPEN_PARTITION)).drop(CLOSED_BY)
+    changes = snapshot_changes(open_versions, source, strategy, now)
     if new_cols:
         types = dict(source.dtypes)
         spec = ", ".join(f"`{c}` {types[c]}" for c in new_cols)
         spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({spec})")
-        history = spark.table(table)
-    store_table(snapshot_apply(history, changes), table)
+    apply_changes(spark, table, changes, now)
     return SnapshotReport(table, False, new_cols)
 
 
@@ -277,6 +325,3 @@ def state_as_of(changes: DataFrame, key: str, received_at: str, moment: dt.datet
         latest = latest.filter(F.col(op) != F.lit(delete_value))
     return latest
 
-
-def spark_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)
