@@ -104,6 +104,15 @@ def with_shift(df: DataFrame, column: str, n: int = 1, unit: str = "hour", name:
     return df.withColumn(name or f"{column}_shifted", timestamp_shift(column, n, unit))
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time, whatever the time zones.
+
+    A naive datetime handed to ``lit`` is read in the Python process's zone and
+    shown in the session's; going through text keeps the wall clock as written.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def load_time(now: dt.datetime | None = None) -> Column:
     """The run's time as a literal, fixed once per run.
 
@@ -111,7 +120,7 @@ def load_time(now: dt.datetime | None = None) -> Column:
     and every task of the run sees the same value.
     """
     moment = now or dt.datetime.now().replace(tzinfo=None)
-    return F.lit(moment).cast("timestamp_ntz")
+    return ntz(moment)
 
 
 def with_load_time(df: DataFrame, now: dt.datetime | None = None, time_name: str = "loaded_at",

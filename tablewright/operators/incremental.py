@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import ntz
 from tablewright.operators.materialize import (Layout, declared_types, drop_stage, partition_columns, quote,
                                                relation_kind, stage, store_table, table_columns)
 from tablewright.operators.schema import align, reconcile, widen_columns
@@ -140,7 +141,7 @@ def newer_than(source: DataFrame, mark, cursor: str) -> DataFrame:
     if mark is None:
         return source
     if isinstance(mark, dt.datetime):
-        return source.filter(F.col(cursor) > F.lit(mark).cast("timestamp_ntz"))
+        return source.filter(F.col(cursor) > ntz(mark))
     return source.filter(F.col(cursor) > F.lit(mark))
 
 

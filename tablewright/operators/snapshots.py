@@ -32,7 +32,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import surrogate_key, timestamp_text
+from tablewright.functions.columns import ntz, surrogate_key, timestamp_text
 from tablewright.operators.incremental import insert_overwrite
 from tablewright.operators.materialize import (Layout, drop_stage, quote, relation_kind, store_table,
                                                table_columns)
@@ -88,7 +88,7 @@ def _keys(key) -> tuple[str, ...]:
 
 
 def _now(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz(now)
 
 
 def version_id(keys: tuple[str, ...], start: Column, prefix: str = "") -> Column:
@@ -319,7 +319,7 @@ def state_as_of(changes: DataFrame, key: str, received_at: str, moment: dt.datet
     Rows received after ``moment`` are ignored; the latest row per key by
     ``order`` wins; keys whose winning row is a delete are absent.
     """
-    seen = changes.filter(F.col(received_at) <= F.lit(moment).cast("timestamp_ntz"))
+    seen = changes.filter(F.col(received_at) <= ntz(moment))
     latest = latest_per_key(seen, key, order)
     if op:
         latest = latest.filter(F.col(op) != F.lit(delete_value))

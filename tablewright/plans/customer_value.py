@@ -26,6 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import ntz
 from tablewright.sources.tables import read_table
 
 KEEP_ORDERS_FROM = dt.datetime(2001, 1, 1)
@@ -75,7 +76,7 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, lineitem: D
     count; NULL keys match nothing.
     """
     kept = (orders.select("o_orderkey", "o_custkey", "o_orderdate")
-            .filter(F.col("o_orderdate") >= F.lit(keep_from).cast("timestamp_ntz")))
+            .filter(F.col("o_orderdate") >= ntz(keep_from)))
     order_cents = (lineitem.groupBy("l_orderkey")
                    .agg(F.sum(cents_of_price("l_extendedprice")).alias("cents")))
     per_customer = (kept.join(order_cents, kept.o_orderkey == order_cents.l_orderkey, "left")

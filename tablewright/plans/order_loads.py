@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import ntz
 from tablewright.operators.incremental import high_water_mark, incremental, newer_than
 from tablewright.operators.materialize import Layout, store_table
 from tablewright.operators.snapshots import latest_per_key
@@ -28,9 +29,9 @@ def two_run_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = read_source(spark, data_dir, "raw_orders")
     table = f"{job_database(spark, 'orders_incremental')}.orders"
-    cut = F.lit(dt.datetime(2024, 7, 1)).cast("timestamp_ntz")
+    cut = ntz(dt.datetime(2024, 7, 1))
     incremental(orders.filter(F.col("updated_at") < cut), table, unique_key="id")
-    incremental(orders.filter(F.col("updated_at") >= F.lit(dt.datetime(2024, 6, 1)).cast("timestamp_ntz")), table,
+    incremental(orders.filter(F.col("updated_at") >= ntz(dt.datetime(2024, 6, 1))), table,
                 unique_key="id")
     return spark.table(table)
 

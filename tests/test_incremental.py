@@ -126,3 +126,18 @@ def test_partitioned_keyed_load_rewrites_only_affected_partitions(spark, strateg
     assert rows(spark.table(name)) == rows(expected)
     assert _files_of(spark, name, 1) == untouched
     assert spark.sql(f"SHOW PARTITIONS {name}").count() == 3
+
+
+def test_time_literals_keep_their_wall_clock_in_any_session_zone(spark):
+    import datetime as dt
+    from tablewright.functions.columns import ntz
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        moment = dt.datetime(2024, 7, 1, 0, 0, 0)
+        got = spark.range(1).select(ntz(moment).alias("t")).first().t
+        assert got == moment
+        src = spark.createDataFrame([(dt.datetime(2024, 7, 1, 0, 0, 1),), (moment,)], "c timestamp_ntz")
+        assert inc.newer_than(src, moment, "c").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
