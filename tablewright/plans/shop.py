@@ -19,6 +19,8 @@ share of all orders never reaches one task as raw rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,8 +216,11 @@ def build_shop(spark: SparkSession, data_dir: str, database: str | None = None)
     for name, sql in STAGING_SQL.items():
         store_view(spark, f"{db}.{name}", sql.format(db=f"`{db}`"))
     stg = {n: spark.table(f"{db}.{n}") for n in STAGING_SQL}
-    store_table(orders_mart(stg["stg_orders"], stg["stg_payments"]), f"{db}.orders")
-    store_table(customers_mart(stg["stg_customers"], stg["stg_orders"], stg["stg_payments"]), f"{db}.customers")
+    marts = {"orders": orders_mart(stg["stg_orders"], stg["stg_payments"]),
+             "customers": customers_mart(stg["stg_customers"], stg["stg_orders"], stg["stg_payments"])}
+    # The marts depend only on the staging views, so both builds run side by side.
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+        list(pool.map(lambda item: store_table(item[1], f"{db}.{item[0]}"), marts.items()))
     return db
 
 
@@ -250,18 +255,24 @@ def declared_tests(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     return tests
 
 
-def run_tests(spark: SparkSession, db: str, tests: dict[str, DataFrame], store_failures: bool = True) -> DataFrame:
+def run_tests(spark: SparkSession, db: str, tests: dict[str, DataFrame], store_failures: bool = True,
+              parallelism: int = 8) -> DataFrame:
     """Verdicts of several tests as one DataFrame (test_name, failures, should_warn, should_error).
 
     With ``store_failures`` each test's failing rows are stored as a table
-    ``<db>.test_failures__<test_name>`` and the verdict is computed from that table,
-    so the failing rows are evaluated once and can be inspected afterwards.
+    ``<db>.test_failures__<test_name>`` and the verdict is computed from that
+    table, so the failing rows are evaluated once and can be inspected
+    afterwards. The tests are independent, so their jobs are submitted from
+    ``parallelism`` driver threads and run side by side on the cluster.
     """
-    verdicts = []
-    for name, failing in tests.items():
+    def evaluate(item):
+        name, failing = item
         if store_failures:
             failing = store_table(failing, f"{db}.test_failures__{name}")
-        verdicts.append(verdict(failing).select(F.lit(name).alias("test_name"), "*"))
+        return verdict(failing).select(F.lit(name).alias("test_name"), "*")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        verdicts = list(pool.map(evaluate, tests.items()))
     out = verdicts[0]
     for v in verdicts[1:]:
         out = out.unionByName(v)
