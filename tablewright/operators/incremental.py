@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ntz
-from tablewright.operators.materialize import (Layout, declared_types, drop_stage, partition_columns, quote,
+from tablewright.operators.materialize import (Layout, cluster_by_partition, declared_types, drop_stage,
+                                               partition_columns, quote,
                                                relation_kind, stage, store_table, table_columns)
 from tablewright.operators.schema import align, reconcile, widen_columns
 
@@ -159,7 +160,8 @@ def insert_overwrite(batch: DataFrame, table: str) -> None:
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        align(batch, table_columns(spark, table)).write.insertInto(table, overwrite=True)
+        rows = cluster_by_partition(align(batch, table_columns(spark, table)), parts)
+        rows.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
 
