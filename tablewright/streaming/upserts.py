@@ -23,7 +23,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewright.operators.materialize import relation_kind, store_table
+from tablewright.operators.incremental import rewrite_partitions
+from tablewright.operators.materialize import partition_columns, relation_kind, store_table
 from tablewright.operators.snapshots import latest_per_key
 
 
@@ -55,8 +56,10 @@ def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpo
     """Apply all available files to ``table`` with newest-wins upserts, then stop.
 
     ``prepare`` maps raw stream rows to the table's columns (it must keep the
-    key and order columns). The table must exist. Returns the number of
-    micro-batches processed in this run.
+    key and order columns). The table must exist. A partitioned table has
+    only the partitions a micro-batch touches rewritten (those its rows go to
+    and those holding its keys); an unpartitioned one is rewritten whole.
+    Returns the number of micro-batches processed in this run.
     """
     if relation_kind(spark, table) != "table":
         raise ValueError(f"{table} must exist before the stream starts")
@@ -67,10 +70,16 @@ def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpo
         reader = reader.option("maxFilesPerTrigger", spec.max_files_per_trigger)
     stream = reader.parquet(spec.folder)
     batches: list[int] = []
+    keys = [spec.key] if isinstance(spec.key, str) else list(spec.key)
+    parts = partition_columns(spark, table)
 
     def apply(df: DataFrame, epoch: int) -> None:
         rows = prepare(df)
-        store_table(upsert_newest(spark.table(table), rows, spec.key, spec.order), table)
+        if parts:
+            rewrite_partitions(spark, table, rows, keys, parts,
+                               lambda scope: upsert_newest(scope, rows, spec.key, spec.order))
+        else:
+            store_table(upsert_newest(spark.table(table), rows, spec.key, spec.order), table)
         batches.append(epoch)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
