@@ -243,7 +243,7 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
                 strategy: str | None = None, on_schema_change: str = "ignore",
                 predicates: list[str | Column] | None = None,
                 exclude_columns: list[str] | None = None, full_refresh: bool = False,
-                layout: Layout | None = None, enforce_contract: bool = False,
+                layout: Layout | None = None, fixed_types: bool = False,
                 stage_batch: bool = True) -> LoadReport:
     """Run one incremental load of ``batch`` into ``table``.
 
@@ -268,7 +268,7 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
         before = table_columns(spark, table)
         aligned = reconcile(spark, table, staged, on_schema_change)
         added = [c for c in table_columns(spark, table) if c not in before]
-        widened = widen_columns(spark, table, aligned, enforce_contract=enforce_contract)
+        widened = widen_columns(spark, table, aligned, fixed_types=fixed_types)
         current = spark.table(table)
         if chosen == "append":
             append_into(aligned, table)

@@ -125,14 +125,14 @@ def _wider(current: str, needed: str) -> str | None:
 
 
 def widen_columns(spark: SparkSession, table: str, batch: DataFrame,
-                  enforce_contract: bool = False) -> dict[str, str]:
+                  fixed_types: bool = False) -> dict[str, str]:
     """Widen stored columns so the batch fits: longer varchar, int to bigint, more decimal digits.
 
     Never narrows and never truncates. For a bounded text column the needed
     length is the batch's longest value, found with one aggregate. Skipped
-    when a contract fixes the table's types. Returns the columns changed.
+    when the table's declared types are fixed. Returns the columns changed.
     """
-    if enforce_contract:
+    if fixed_types:
         return {}
     declared = declared_types(spark, table)
     have = _by_lower(batch.columns)

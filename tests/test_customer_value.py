@@ -5,11 +5,11 @@ from tablewright.plans.customer_value import (CUSTOMER_LIFETIME_VALUE_SQL, custo
 from tests.oracle import assert_same_rows
 
 
-def test_matches_reference_sql(spark, small_dir):
+def test_matches_sql_oracle(spark, small_dir):
     assert_same_rows(customer_lifetime_value_job(spark, small_dir), CUSTOMER_LIFETIME_VALUE_SQL, small_dir)
 
 
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir):
+def test_matches_sql_oracle_on_odd_rows(spark, odd_dir):
     assert_same_rows(customer_lifetime_value_job(spark, odd_dir), CUSTOMER_LIFETIME_VALUE_SQL, odd_dir)
 
 

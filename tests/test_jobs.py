@@ -1,4 +1,4 @@
-"""Jobs over the shop's tables compared with reference SQL on sf0.01 and the odd tables."""
+"""Jobs over the shop's tables compared with SQL oracles on sf0.01 and the odd tables."""
 
 import pytest
 
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql_oracle(spark, request, folder, job, sql):
     d = request.getfixturevalue(folder)
     assert_same_rows(job(spark, d), sql, d)
 

@@ -1,4 +1,4 @@
-"""Order feed loads: result laws as reference SQL, and catch-up equal to one-by-one loads."""
+"""Order feed loads: result laws as SQL oracles, and catch-up equal to one-by-one loads."""
 
 import datetime as dt
 import os
