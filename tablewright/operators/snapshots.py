@@ -301,9 +301,12 @@ def snapshot(source: DataFrame, table: str, strategy: Strategy, now: dt.datetime
 def latest_per_key(rows: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values (compared left to right).
 
-    Computed as a grouped ``max`` of a struct led by the order columns, a hash
-    aggregate with map-side partial results: a key with very many rows is
-    reduced inside each task before the shuffle, and nothing is sorted.
+    Computed as a grouped ``max`` of a struct led by the order columns. Spark
+    runs it as a sort-based aggregate (a struct buffer is not hash-aggregable)
+    with map-side partial results: a key with very many rows is reduced to one
+    row inside each task before the shuffle, and the sort spills to disk
+    rather than holding a group in memory. No window collects a key's rows
+    into one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in rows.columns if c not in keys and c not in order]

@@ -9,7 +9,9 @@ Plan shape, chosen for large inputs:
 * line items are summed per order first (map-side partial aggregate), so the
   join sees one row per order instead of one per line;
 * that aggregate comes out hash-partitioned on the order key, which is the
-  join key with the kept orders, so the join adds no exchange on that side;
+  join key with the kept orders, so a shuffle join adds no exchange on that
+  side (when the aggregate proves small at run time, adaptive execution
+  broadcasts it instead);
 * orders are then aggregated per customer with partial aggregation, which
   keeps a customer holding a large share of the orders from landing in one
   task as raw rows;

@@ -32,7 +32,7 @@ def upsert_newest(target: DataFrame, batch: DataFrame, key: str | list[str], ord
     """Per key, the newest row of target and batch together (greatest ``order`` values).
 
     One grouped aggregate over the union, with map-side partial results: no
-    join, and a key with many rows is reduced inside each task. NULL order
+    join, and a key with many rows is reduced inside each task before the shuffle. NULL order
     values rank below any value.
     """
     batch = batch.select(*target.columns)
