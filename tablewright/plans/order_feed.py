@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tablewright.operators.incremental import (delete_insert_batches, high_water_batches, high_water_mark,
                                                incremental, merge_batches, newer_than)
-from tablewright.operators.materialize import store_table
+from tablewright.operators.materialize import Layout, store_table
 from tablewright.operators.schema import add_columns
 from tablewright.operators.snapshots import latest_per_key
 from tablewright.plans.shop import ORDER_STATUSES, read_source
@@ -218,22 +218,36 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return clean, None
 
 
+# Layout column of the streamed orders table: month of order_date, a fixed early month when
+# the date is missing. A micro-batch rewrites only the months its orders are in or leave.
+ORDER_MONTH = "order_month"
+NO_DATE_MONTH = "1900-01-01"
+
+
+def order_month(order_date: str = "order_date") -> F.Column:
+    return F.coalesce(F.trunc(F.col(order_date), "month"), F.lit(NO_DATE_MONTH).cast("date"))
+
+
 def streamed_orders(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Start from the distinct export, then stream the feed with newest-version-wins upserts.
 
     The stored table keeps ``update_id`` so ties on ``updated_at`` are decided
-    by arrival; export rows have none and lose ties to feed versions. The
-    stream runs twice: the second run resumes from the checkpoint and finds
-    nothing new.
+    by arrival; export rows have none and lose ties to feed versions. It is
+    partitioned by order month, so each micro-batch rewrites only the months
+    it touches. The stream runs twice: the second run resumes from the
+    checkpoint and finds nothing new.
     """
-    start = export_as_current(read_source(spark, data_dir, "raw_orders").distinct(), True, True)
-    store_table(start, table)
+    start = (export_as_current(read_source(spark, data_dir, "raw_orders").distinct(), True, True)
+             .withColumn(ORDER_MONTH, order_month()))
+    store_table(start, table, Layout(partition_by=(ORDER_MONTH,)))
     folder, pattern = stream_location(spark, table_path(data_dir, "order_updates"))
     spec = StreamSpec(folder=folder, pattern=pattern, schema=FEED_SCHEMA, key="order_id",
                       order=VERSION_ORDER, max_files_per_trigger=max_files_per_trigger)
+    columns = [c for c in start.columns if c != ORDER_MONTH]
     for _ in range(2):
-        run_upsert_stream(spark, spec, table, checkpoint, prepare=lambda df: df.select(*start.columns))
+        run_upsert_stream(spark, spec, table, checkpoint,
+                          prepare=lambda df: df.select(*columns).withColumn(ORDER_MONTH, order_month()))
     return spark.table(table).select(*CURRENT_ORDER_COLUMNS)
 
 
