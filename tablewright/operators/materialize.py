@@ -46,7 +46,21 @@ def relation_kind(spark: SparkSession, name: str) -> str | None:
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    """Partition columns of a table, in order; empty for unpartitioned tables and views.
+
+    Read from ``DESCRIBE TABLE`` (a catalog lookup), which is several times
+    cheaper than listing the columns through ``spark.catalog``.
+    """
+    out, in_section = [], False
+    for row in spark.sql(f"DESCRIBE TABLE {quote(name)}").collect():
+        col = row["col_name"] or ""
+        if col == "# Partition Information":
+            in_section = True
+        elif in_section and col and not col.startswith("#"):
+            out.append(col)
+        elif in_section and not col:
+            break
+    return out
 
 
 def repair_partitions(spark: SparkSession, name: str) -> None:
@@ -198,7 +212,8 @@ def drop_stage(spark: SparkSession, name: str) -> None:
 
 
 def table_columns(spark: SparkSession, name: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(name)]
+    """Column names of a stored table or view, in order (partition columns last)."""
+    return spark.table(name).columns
 
 
 def declared_types(spark: SparkSession, name: str) -> dict[str, str]:
