@@ -170,7 +170,7 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy: Strategy,
     new_id = version_id(keys, start, prefix="s.")
     null_ts = F.lit(None).cast("timestamp_ntz")
 
-    def change(kind: str, from_history: bool, scd_id, upd, vfrom, vto) -> Column:
+    def change(kind: str, scd_id, upd, vfrom, vto) -> Column:
         fields = [F.lit(kind).alias("change_type")]
         for c in src_cols:
             if c in keys:
@@ -181,9 +181,9 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy: Strategy,
                    vto.alias("scd_valid_to")]
         return F.struct(*fields)
 
-    insert = change("insert", False, new_id, start, start, null_ts)
-    update = change("update", True, F.col("h.scd_id"), F.col("h.scd_updated_at"), F.col("h.scd_valid_from"), start)
-    delete = change("delete", True, F.col("h.scd_id"), F.col("h.scd_updated_at"), F.col("h.scd_valid_from"),
+    insert = change("insert", new_id, start, start, null_ts)
+    update = change("update", F.col("h.scd_id"), F.col("h.scd_updated_at"), F.col("h.scd_valid_from"), start)
+    delete = change("delete", F.col("h.scd_id"), F.col("h.scd_updated_at"), F.col("h.scd_valid_from"),
                     _now(now))
     hard_deletes = F.lit(strategy.invalidate_hard_deletes)
     items = F.array(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.operators.materialize import store_view
 from tablewright.sources.seeds import (DECIMAL_PATTERN, INT_PATTERN, TIMESTAMP_PATTERN, infer_types,
@@ -59,6 +58,3 @@ def gender_summary_view(spark: SparkSession, seed_table: str, view: str) -> Data
     """Users per gender value (compared exactly, NULL its own group), kept as a view over the seed."""
     return store_view(spark, view, GENDER_SUMMARY_VIEW.format(table=seed_table))
 
-
-def users_by_flag(users: DataFrame) -> DataFrame:
-    return users.groupBy("is_active").agg(F.count(F.lit(1)).alias("users"))

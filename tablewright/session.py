@@ -8,7 +8,6 @@ the session and only sets one when the session has none (local runs, tests).
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
@@ -58,11 +57,3 @@ def job_folder(spark: SparkSession, job: str) -> str:
     clean = _NAME_OK.sub("_", job.lower())
     return f"{shared_dir(spark)}/jobs/{clean}-{unique_suffix()}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tablewright.plans.customer_value import (CUSTOMER_LIFETIME_VALUE_SQL, customer_lifetime_value,
                                               customer_lifetime_value_job)
 from tests.oracle import assert_same_rows
