@@ -29,13 +29,12 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ntz, surrogate_key, timestamp_text
 from tablewright.operators.incremental import insert_overwrite
-from tablewright.operators.materialize import (Layout, drop_stage, quote, relation_kind, store_table,
-                                               table_columns)
+from tablewright.operators.materialize import Layout, quote, relation_kind, store_table, table_columns
 
 SCD_COLUMNS = ("scd_id", "scd_updated_at", "scd_valid_from", "scd_valid_to")
 
@@ -243,23 +242,23 @@ def apply_changes(spark: SparkSession, table: str, changes: DataFrame, now: dt.d
 
     Only open versions can change: the open partition is rebuilt and the
     versions closed by this run go to a new partition named after the run,
-    both in one dynamic partition overwrite. Applying the same changes again
-    closes nothing and skips inserted versions that are already open.
+    both in one dynamic partition overwrite. Partitions are replaced only when
+    the job commits, so reading the old open versions in the same job is
+    safe, and a failed run leaves the history as it was. The job also counts
+    the open versions it writes; if there are none the open partition is
+    dropped, since dynamic overwrite would otherwise keep it. Applying the
+    same changes again closes nothing and skips versions that are already open.
     """
     history = spark.table(table)
     open_rows = history.filter(F.col(CLOSED_BY) == F.lit(OPEN_PARTITION)).drop(CLOSED_BY)
-    updated = snapshot_apply(open_rows, changes)
     tag = F.when(F.col("scd_valid_to").isNull(), F.lit(OPEN_PARTITION)).otherwise(F.lit(run_tag(now)))
-    staged = table + "__tw_history" + "__tw_stage"
-    drop_stage(spark, table + "__tw_history")
-    updated.withColumn(CLOSED_BY, tag).write.format("parquet").partitionBy(CLOSED_BY).saveAsTable(staged)
-    try:
-        written = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(staged)}").collect()}
-        insert_overwrite(spark.table(staged), table)
-        if f"{CLOSED_BY}={OPEN_PARTITION}" not in written:
-            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({CLOSED_BY} = '{OPEN_PARTITION}')")
-    finally:
-        drop_stage(spark, table + "__tw_history")
+    updated = snapshot_apply(open_rows, changes).withColumn(CLOSED_BY, tag)
+    seen = Observation(f"open_versions_{run_tag(now)}")
+    counted = updated.observe(seen, F.sum(F.when(F.col(CLOSED_BY) == F.lit(OPEN_PARTITION), 1).otherwise(0))
+                              .alias("open_rows"))
+    insert_overwrite(counted, table)
+    if not seen.get.get("open_rows"):
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({CLOSED_BY} = '{OPEN_PARTITION}')")
 
 
 @dataclass
