@@ -21,10 +21,11 @@ turns it into a broadcast join at run time when the key set proves small.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ntz
@@ -179,12 +180,14 @@ def rewrite_partitions(spark: SparkSession, table: str, batch: DataFrame, keys:
     Affected partitions are those the batch writes to and those holding
     stored rows whose key is in the batch (a key can move between
     partitions). Their new contents, ``apply(rows of those partitions)``, are
-    written with dynamic partition overwrite; an affected partition left with
-    no rows is dropped, since dynamic overwrite would keep it as it was. The
-    set of affected partitions is staged once (it has one row per partition)
-    and the stored rows are narrowed to it by a semi-join on the partition
-    columns, which dynamic partition pruning turns into a pruned scan.
-    Returns the partitions dropped.
+    written with dynamic partition overwrite in one job; partitions are
+    replaced only when it commits, so reading them in the same job is safe.
+    The job records which partitions it wrote; an affected partition left
+    with no rows is dropped, since dynamic overwrite would keep it as it was.
+    The affected set (one row per partition) is staged once, and the stored
+    rows are narrowed to it by a semi-join on the partition columns, which
+    dynamic partition pruning turns into a pruned scan. Returns the
+    partitions dropped.
     """
     target = spark.table(table)
     batch_keys = batch.select(*keys).distinct()
@@ -192,17 +195,17 @@ def rewrite_partitions(spark: SparkSession, table: str, batch: DataFrame, keys:
     affected = stage(batch.select(*parts).unionByName(matched).distinct(), table + "__tw_parts")
     try:
         scope = target.join(affected, [target[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
-        new = stage(apply(scope), table + "__tw_rows")
-        emptied = (affected.join(new.select(*parts).distinct(),
-                                 [affected[p].eqNullSafe(new[p]) for p in parts], "left_anti").collect())
+        written = Observation(f"written_partitions_{uuid.uuid4().hex[:8]}")
+        new = apply(scope).observe(written, F.collect_set(F.struct(*parts)).alias("parts"))
         insert_overwrite(new, table)
+        filled = {tuple(r) for r in written.get.get("parts") or []}
+        emptied = [r for r in affected.collect() if tuple(r) not in filled]
         for row in emptied:
             spec = ", ".join(f"`{p}` = {_sql_literal(row[p])}" for p in parts)
             spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")
         return [r.asDict() for r in emptied]
     finally:
         drop_stage(spark, table + "__tw_parts")
-        drop_stage(spark, table + "__tw_rows")
 
 
 def _sql_literal(v) -> str:
