@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -29,9 +30,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ntz
-from tablewright.operators.materialize import (Layout, cluster_by_partition, declared_types, drop_stage,
-                                               partition_columns, quote,
-                                               relation_kind, stage, store_table, table_columns)
+from tablewright.operators.materialize import (Layout, cluster_by_partition, declared_types, partition_columns,
+                                               quote, relation_kind, staged, store_table, table_columns)
 from tablewright.operators.schema import align, reconcile, widen_columns
 
 STRATEGIES = ("append", "delete+insert", "merge", "insert_overwrite")
@@ -192,20 +192,17 @@ def rewrite_partitions(spark: SparkSession, table: str, batch: DataFrame, keys:
     target = spark.table(table)
     batch_keys = batch.select(*keys).distinct()
     matched = target.join(batch_keys, _match(target, batch_keys, keys), "left_semi").select(*parts)
-    affected = stage(batch.select(*parts).unionByName(matched).distinct(), table + "__tw_parts")
-    try:
+    with staged(batch.select(*parts).unionByName(matched).distinct(), table) as affected:
         scope = target.join(affected, [target[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
         written = Observation(f"written_partitions_{uuid.uuid4().hex[:8]}")
         new = apply(scope).observe(written, F.collect_set(F.struct(*parts)).alias("parts"))
         insert_overwrite(new, table)
         filled = {tuple(r) for r in written.get.get("parts") or []}
         emptied = [r for r in affected.collect() if tuple(r) not in filled]
-        for row in emptied:
-            spec = ", ".join(f"`{p}` = {_sql_literal(row[p])}" for p in parts)
-            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")
-        return [r.asDict() for r in emptied]
-    finally:
-        drop_stage(spark, table + "__tw_parts")
+    for row in emptied:
+        spec = ", ".join(f"`{p}` = {_sql_literal(row[p])}" for p in parts)
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")
+    return [r.asDict() for r in emptied]
 
 
 def _sql_literal(v) -> str:
@@ -266,10 +263,10 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
         store_table(batch, table, layout)
         return LoadReport(table, chosen, created=True)
 
-    staged = stage(batch, table) if stage_batch else batch
-    try:
+    with ExitStack() as stack:
+        rows = stack.enter_context(staged(batch, table)) if stage_batch else batch
         before = table_columns(spark, table)
-        aligned = reconcile(spark, table, staged, on_schema_change)
+        aligned = reconcile(spark, table, rows, on_schema_change)
         added = [c for c in table_columns(spark, table) if c not in before]
         widened = widen_columns(spark, table, aligned, fixed_types=fixed_types)
         current = spark.table(table)
@@ -290,9 +287,6 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
                 store_table(apply(current), table, _current_layout(spark, table, layout),
                             column_types=_bounded(spark, table))
         return LoadReport(table, chosen, added_columns=added, widened=widened)
-    finally:
-        if stage_batch:
-            drop_stage(spark, table)
 
 
 # --- catching up on many batches at once ---------------------------------------------

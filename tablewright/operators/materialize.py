@@ -3,7 +3,8 @@
 Plain Parquet tables in Spark's session catalog support neither ``MERGE`` nor
 ``CREATE OR REPLACE TABLE``, so every rebuild follows the same path:
 
-1. write the new contents under a side name (``<name>__tw_build``);
+1. write the new contents under a side name (``<name>__tw_build_<id>``, new
+   for every call, so a side table left by a crashed run is never touched);
 2. rename the current table to a backup name, then the side table to the
    real name, repairing partition metadata after each rename;
 3. drop the backup.
@@ -20,6 +21,8 @@ also keeps the drop of the backup from touching the new table's files.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,11 @@ BACKUP_SUFFIX = "__tw_backup"
 STAGE_SUFFIX = "__tw_stage"
 
 
+def _scratch_name(name: str, suffix: str) -> str:
+    """A side name next to ``name`` that no other call uses, so nothing existing is ever dropped."""
+    return f"{name}{suffix}_{uuid.uuid4().hex[:10]}"
+
+
 def quote(name: str) -> str:
     """Quote a possibly database-qualified name with backticks."""
     return ".".join(f"`{p.strip('`')}`" for p in name.split("."))
@@ -156,9 +164,8 @@ def store_table(df: DataFrame, name: str, layout: Layout | None = None,
     """
     spark = df.sparkSession
     layout = layout or Layout()
-    side = name + BUILD_SUFFIX
-    backup = name + BACKUP_SUFFIX
-    drop_relation(spark, side)
+    side = _scratch_name(name, BUILD_SUFFIX)
+    backup = _scratch_name(name, BACKUP_SUFFIX)
     try:
         _write_side(df, side, layout, column_types)
     except Exception:
@@ -169,7 +176,6 @@ def store_table(df: DataFrame, name: str, layout: Layout | None = None,
     if kind == "view":
         spark.sql(f"DROP VIEW {quote(name)}")
     elif kind == "table":
-        drop_relation(spark, backup)
         _rename(spark, name, backup)
     try:
         _rename(spark, side, name)
@@ -193,22 +199,22 @@ def store_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(name)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Evaluate ``df`` once into a staging table next to ``name`` and read it back.
+@contextmanager
+def staged(df: DataFrame, near: str):
+    """Evaluate ``df`` once into a staging table next to ``near``; yield it; drop it afterwards.
 
     A batch that a load reads several times (keys for the delete, rows for
     the insert, the key check) is computed once; the written table also cuts
     the lineage, so a lost executor re-reads files instead of recomputing.
+    The staging table has a name of its own, made and dropped by this call.
     """
     spark = df.sparkSession
-    staged = name + STAGE_SUFFIX
-    drop_relation(spark, staged)
-    df.write.format("parquet").saveAsTable(staged)
-    return spark.table(staged)
-
-
-def drop_stage(spark: SparkSession, name: str) -> None:
-    drop_relation(spark, name + STAGE_SUFFIX)
+    name = _scratch_name(near, STAGE_SUFFIX)
+    df.write.format("parquet").saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        drop_relation(spark, name)
 
 
 def table_columns(spark: SparkSession, name: str) -> list[str]:
