@@ -27,7 +27,7 @@ MAX_FEATURES = 2_000
 #: Marked words in a document labelled toxic from which it gets grade 2 and grade 3. The labels only say yes or no.
 GRADE_STEPS = (3, 6)
 GRADES = len(GRADE_STEPS) + 1
-BEGINNINGS = range(3, 8)
+BEGINNINGS = range(4, 8)
 REMEMBERED = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
