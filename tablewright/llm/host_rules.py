@@ -21,11 +21,11 @@ MAX_REPEATED = 50
 #: A host whose shrunk failure rate is above this breaks the rule often.
 HOST_LIMIT = 0.02
 
-#: Soft rules: true where a document fails.
+#: Soft rules, as conditions that are true where a document fails.
 SOFT_RULES = {
-    "many_symbols": F.col("n_symbols") * 20 > F.col("word_chars"),
-    "repeated_lines": F.col("n_dup_lines") * 10 > F.col("n_lines") * 3,
-    "odd_word_length": (F.col("word_chars") < F.col("n_words") * 2) | (F.col("word_chars") > F.col("n_words") * 15),
+    "many_symbols": "n_symbols * 20 > word_chars",
+    "repeated_lines": "n_dup_lines * 10 > n_lines * 3",
+    "odd_word_length": "word_chars < n_words * 2 OR word_chars > n_words * 15",
 }
 
 
@@ -72,7 +72,7 @@ def measure(docs: DataFrame) -> DataFrame:
         repeated_word_count(F.col("words")).alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumns(SOFT_RULES)
+    return counted.withColumn("base_failed", failed).withColumns({rule: F.expr(fails) for rule, fails in SOFT_RULES.items()})
 
 
 def host_rates(measured: DataFrame) -> DataFrame:

@@ -83,16 +83,20 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                                                F.sort_array(F.collect_list(span)).alias("spans"))
 
 
+def documents_view(docs: DataFrame) -> DataFrame:
+    """The columns that ``scan_licenses`` takes, from rows (doc_id, text)."""
+    return docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
+
+
 def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: exact license phrases with their places, all license labels, and the best notice's score."""
-    docs = documents(spark, folder).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
     exact = F.filter("spans", lambda s: s["exact"])
 
     def labels(spans):
         return F.array_join(F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
 
     starts = F.transform(exact, lambda s: s["start"])
-    return scan_licenses(docs).select(
+    return scan_licenses(documents_view(documents(spark, folder))).select(
         F.col("id").alias("doc_id"), "n_words", F.size(exact).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
         labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"),

@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     Lines end at ``\\n``. Two lines are the same if they agree after outer ASCII white space is stripped and A-Z are
     lower-cased. Lines whose key has ``min_chars`` code points or more and stands in ``min_docs`` rows or more are
     removed. All columns are kept; ``text`` has the lines that stay, and ``line_counts`` (a struct of ``n_lines`` and
-    ``n_dropped``) is added. A null text counts as one empty line. A repeated row counts as a document of its own, and
+    ``n_dropped``) is added, or replaces a column of that name. A null text counts as one empty line. A repeated row counts as a document of its own, and
     every copy with the largest id keeps the line. A document without an id never keeps a line that others hold too
     (the null id sorts below all others), and loses none.
     """
@@ -123,7 +123,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
                       F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("n_dropped"))
     return (joined.withColumn("line_counts", counts)
             .withColumn("text", F.when(F.col("__places").isNull(), text).otherwise(kept))
-            .select(*docs.columns, "line_counts"))
+            .select(*[c for c in docs.columns if c != "line_counts"], "line_counts"))
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

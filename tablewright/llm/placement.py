@@ -9,6 +9,7 @@ and placing a document takes one lookup.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,18 @@ SHARDS = 64
 SLOTS = 6_551
 
 
+def _preferences(name: str, slots: int) -> Iterator[int]:
+    """All slots, in an order that depends on the name only."""
+    digest = hashlib.sha256(name.encode()).digest()
+    first, step = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:16]) % (slots - 1) + 1
+    return ((first + i * step) % slots for i in range(slots))
+
+
 def fill_table(shards: list[str], slots: int = SLOTS) -> list[int]:
     """The owner of each slot, as an index into ``shards``. ``slots`` must be a prime, and at least the number of shards."""
     if not shards or slots < len(shards) or any(slots % n == 0 for n in range(2, int(slots ** 0.5) + 1)):
         raise ValueError("slots must be a prime that isn't smaller than the number of shards, and shards must not be empty")
-    orders = []
-    for name in shards:
-        digest = hashlib.sha256(name.encode()).digest()
-        first, step = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:16]) % (slots - 1) + 1
-        orders.append(((first + i * step) % slots for i in range(slots)))
+    orders = [_preferences(name, slots) for name in shards]
     owners, free = [-1] * slots, slots
     while free:
         for shard, order in enumerate(orders):
@@ -53,8 +57,8 @@ def place(rows: DataFrame, key: str, shards: list[str], slots: int = SLOTS) -> D
     Equal keys share a shard. Rows without a key are spread by the hash of all their columns. A column of the input that
     is called ``shard`` is replaced.
     """
-    whole_row = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
-    slot = F.pmod(F.coalesce(F.when(F.col(key).isNotNull(), F.xxhash64(key)), whole_row), F.lit(slots))
+    whole_row = F.xxhash64(*[rows[f"`{c}`"] for c in rows.columns])
+    slot = F.pmod(F.when(rows[key].isNotNull(), F.xxhash64(rows[key])).otherwise(whole_row), F.lit(slots))
     table = F.broadcast(lookup_table(rows.sparkSession, shards, slots).withColumnRenamed("shard", "__shard"))
     placed = rows.join(table, slot == table["slot"])
     return placed.select(*[rows[f"`{c}`"] for c in rows.columns if c != "shard"], F.col("__shard").alias("shard"))
