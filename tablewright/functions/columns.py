@@ -12,10 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Timestamp text used inside hashed keys: microseconds always written, so the
-# same instant always hashes the same way.
-KEY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 # Digest algorithms with a native Spark expression. Anything else is refused
 # rather than silently computed some other way.
 HASH_ALGORITHMS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
@@ -66,8 +62,12 @@ def surrogate_key(*parts: str | Column) -> Column:
 
 
 def timestamp_text(c: str | Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a timestamp column."""
-    return F.date_format(_col(c), KEY_TIMESTAMP_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a timestamp column.
+
+    A timestamp without a zone keeps its wall clock in any session time zone.
+    """
+    text = _col(c).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def with_surrogate_key(df: DataFrame, columns: list[str], name: str = "surrogate_key") -> DataFrame:

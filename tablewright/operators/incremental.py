@@ -21,6 +21,7 @@ turns it into a broadcast join at run time when the key set proves small.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -147,6 +148,10 @@ def newer_than(source: DataFrame, mark, cursor: str) -> DataFrame:
     return source.filter(F.col(cursor) > F.lit(mark))
 
 
+# The overwrite mode belongs to the session, so loads in several threads take turns.
+_overwrite_mode = threading.Lock()
+
+
 def insert_overwrite(batch: DataFrame, table: str) -> None:
     """Replace the partitions present in ``batch``; all other partitions keep their files.
 
@@ -158,13 +163,14 @@ def insert_overwrite(batch: DataFrame, table: str) -> None:
     if not parts:
         raise ValueError(f"{table} is not partitioned; insert_overwrite replaces partitions")
     key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows = cluster_by_partition(align(batch, table_columns(spark, table)), parts)
-        rows.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+    rows = cluster_by_partition(align(batch, table_columns(spark, table)), parts)
+    with _overwrite_mode:
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            rows.write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(key, before)
 
 
 def append_into(batch: DataFrame, table: str) -> None:
@@ -305,7 +311,9 @@ def delete_insert_batches(target: DataFrame, batches: DataFrame, key: str, batch
     """
     last = batches.groupBy(key).agg(F.max(batch_col).alias("__tw_last"))
     kept = target.join(last.select(key), target[key].eqNullSafe(last[key]), "left_anti")
-    latest = (batches.join(last, [key]).filter(F.col(batch_col) == F.col("__tw_last")).drop("__tw_last"))
+    last = last.withColumnRenamed(key, "__tw_key")
+    latest = (batches.join(last, batches[key].eqNullSafe(last["__tw_key"]))
+              .filter(F.col(batch_col) == F.col("__tw_last")).drop("__tw_last", "__tw_key"))
     return kept.unionByName(align(latest, target.columns))
 
 
@@ -337,7 +345,8 @@ def high_water_batches(batches: DataFrame, cursor: str, batch_col: str, start_ma
     w = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(batch_col, F.max("__tw_max").over(w).alias("__tw_mark"))
     if start_mark is not None:
-        marks = marks.withColumn("__tw_mark", F.greatest(F.col("__tw_mark"), F.lit(start_mark)))
+        mark = ntz(start_mark) if isinstance(start_mark, dt.datetime) else F.lit(start_mark)
+        marks = marks.withColumn("__tw_mark", F.greatest(F.col("__tw_mark"), mark))
     joined = batches.join(marks, [batch_col])
     return (joined.filter(F.col("__tw_mark").isNull() | (F.col(cursor) > F.col("__tw_mark")))
             .select(*batches.columns))

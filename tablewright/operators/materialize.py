@@ -145,7 +145,8 @@ def _write_side(df: DataFrame, side: str, layout: Layout, column_types: dict[str
         cols = ", ".join(f"`{c}` {ddl_type(column_types.get(c, t))}" for c, t in df.dtypes)
         part = f" PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
         spark.sql(f"CREATE TABLE {quote(side)} ({cols}) USING parquet{part}")
-        layout.apply(df).write.insertInto(side)
+        # A table keeps its partition columns last, and rows are inserted by position.
+        layout.apply(df).select(*[f"`{c}`" for c in spark.table(side).columns]).write.insertInto(side)
     else:
         writer = layout.apply(df).write.format("parquet").mode("errorifexists")
         if layout.partition_by:

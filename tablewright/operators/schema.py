@@ -119,8 +119,10 @@ def _wider(current: str, needed: str) -> str | None:
         p1, s1, p2, s2 = (int(x) for x in (*dc.groups(), *dn.groups()))
         s = max(s1, s2)
         p = max(p1 - s1, p2 - s2) + s
+        if p > 38:
+            raise ValueError(f"no decimal type holds the digits of both {current} and {needed}")
         if (p, s) != (p1, s1):
-            return f"decimal({min(p, 38)},{s})"
+            return f"decimal({p},{s})"
     return None
 
 

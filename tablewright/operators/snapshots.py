@@ -214,7 +214,9 @@ def snapshot_apply(history: DataFrame, changes: DataFrame) -> DataFrame:
               .select(*[F.col(f"h.`{c}`") if c != "scd_valid_to"
                         else F.coalesce(F.col("h.scd_valid_to"), F.col("__tw_close_at")).alias("scd_valid_to")
                         for c in history.columns]))
-    open_ids = history.filter(F.col("scd_valid_to").isNull()).select(F.col("scd_id").alias("__tw_open_id"))
+    # A second snapshot at one run time can replace an open version by one with the same id.
+    open_ids = (history.filter(F.col("scd_valid_to").isNull()).select(F.col("scd_id").alias("__tw_open_id"))
+                .join(closes, F.col("__tw_open_id") == F.col("__tw_close_id"), "left_anti"))
     inserts = (changes.filter(F.col("change_type") == "insert")
                .join(open_ids, F.col("scd_id") == F.col("__tw_open_id"), "left_anti"))
     cols = {c.lower(): c for c in inserts.columns}
@@ -228,6 +230,13 @@ def run_tag(now: dt.datetime) -> str:
     return now.strftime("%Y%m%dT%H%M%S")
 
 
+def _free_tag(spark: SparkSession, table: str, now: dt.datetime) -> str:
+    """The run's partition value, numbered if an earlier apply at the same run time has closed versions already."""
+    used = [r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
+    earlier = sum(value.startswith(run_tag(now)) for value in used)
+    return f"{run_tag(now)}-{earlier + 1}" if earlier else run_tag(now)
+
+
 HISTORY_LAYOUT = Layout(partition_by=(CLOSED_BY,))
 
 
@@ -251,7 +260,7 @@ def apply_changes(spark: SparkSession, table: str, changes: DataFrame, now: dt.d
     """
     history = spark.table(table)
     open_rows = history.filter(F.col(CLOSED_BY) == F.lit(OPEN_PARTITION)).drop(CLOSED_BY)
-    tag = F.when(F.col("scd_valid_to").isNull(), F.lit(OPEN_PARTITION)).otherwise(F.lit(run_tag(now)))
+    tag = F.when(F.col("scd_valid_to").isNull(), F.lit(OPEN_PARTITION)).otherwise(F.lit(_free_tag(spark, table, now)))
     updated = snapshot_apply(open_rows, changes).withColumn(CLOSED_BY, tag)
     seen = Observation(f"open_versions_{run_tag(now)}")
     counted = updated.observe(seen, F.sum(F.when(F.col(CLOSED_BY) == F.lit(OPEN_PARTITION), 1).otherwise(0))

@@ -9,7 +9,7 @@ from tablewright.operators.materialize import store_table
 from tablewright.plans.order_feed import stream_location
 from tablewright.session import job_database, job_folder
 from tablewright.sources.tables import declared_schema, table_path
-from tablewright.streaming.upserts import StreamSpec, run_upsert_stream
+from tablewright.streaming.upserts import StreamSpec, needs_start, run_upsert_stream
 
 # Declared schema of the customer change log.
 CHANGE_COLUMNS = {"change_id": "bigint", "customer_id": "bigint", "first_name": "string", "last_name": "string",
@@ -24,10 +24,12 @@ def current_customers(spark: SparkSession, data_dir: str, table: str, checkpoint
 
     The stored table keeps each customer's newest change, deletes included as
     tombstones, so a late older upsert never revives a deleted customer. The
-    stream runs twice; the second run resumes from the checkpoint.
+    stream runs twice; the second run resumes from the checkpoint. Called again
+    with the same table and checkpoint, it goes on with the stored table.
     """
     schema = declared_schema(CHANGE_COLUMNS)
-    store_table(spark.createDataFrame([], schema).select(*STATE_COLUMNS), table)
+    if needs_start(spark, table, checkpoint):
+        store_table(spark.createDataFrame([], schema).select(*STATE_COLUMNS), table)
     folder, pattern = stream_location(spark, table_path(data_dir, "customer_updates"))
     spec = StreamSpec(folder=folder, pattern=pattern, schema=schema, key="customer_id",
                       order=["updated_at", "change_id"], max_files_per_trigger=1)

@@ -30,7 +30,7 @@ from tablewright.operators.snapshots import latest_per_key
 from tablewright.plans.shop import ORDER_STATUSES, read_source
 from tablewright.session import job_database, job_folder
 from tablewright.sources.tables import declared_schema, table_path
-from tablewright.streaming.upserts import StreamSpec, run_upsert_stream
+from tablewright.streaming.upserts import StreamSpec, needs_start, run_upsert_stream
 
 # Declared schema of the order feed.
 FEED_COLUMNS = {"update_id": "bigint", "batch_id": "int", "loaded_at": "timestamp", "order_id": "bigint",
@@ -236,11 +236,13 @@ def streamed_orders(spark: SparkSession, data_dir: str, table: str, checkpoint:
     by arrival; export rows have none and lose ties to feed versions. It is
     partitioned by order month, so each micro-batch rewrites only the months
     it touches. The stream runs twice: the second run resumes from the
-    checkpoint and finds nothing new.
+    checkpoint and finds nothing new. A later call with the same table and
+    checkpoint goes on with the stored table.
     """
     start = (export_as_current(read_source(spark, data_dir, "raw_orders").distinct(), True, True)
              .withColumn(ORDER_MONTH, order_month()))
-    store_table(start, table, Layout(partition_by=(ORDER_MONTH,)))
+    if needs_start(spark, table, checkpoint):
+        store_table(start, table, Layout(partition_by=(ORDER_MONTH,)))
     folder, pattern = stream_location(spark, table_path(data_dir, "order_updates"))
     spec = StreamSpec(folder=folder, pattern=pattern, schema=FEED_SCHEMA, key="order_id",
                       order=VERSION_ORDER, max_files_per_trigger=max_files_per_trigger)

@@ -86,3 +86,16 @@ def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpo
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return len(batches)
+
+
+def needs_start(spark: SparkSession, table: str, checkpoint: str) -> bool:
+    """Whether a stream's target has yet to be created; an existing table is gone on with.
+
+    A checkpoint without its table is an error: the stream would skip the input that the lost table held.
+    """
+    if relation_kind(spark, table) == "table":
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise ValueError(f"{checkpoint} is the checkpoint of a stream whose table {table} does not exist")
+    return True
