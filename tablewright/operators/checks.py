@@ -109,13 +109,17 @@ def relation_diff(a: DataFrame, b: DataFrame, columns: list[str] | None = None)
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: position, simple type name, row, NULL and distinct counts.
 
-    All measures of a table come from one aggregate over one scan.
+    All measures of a table come from one aggregate over one scan. Distinct
+    counts shuffle every value, so a long text is counted by its digest.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__tw_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count(_c(f.name)).alias(f"__tw_n{i}"))
-        aggs.append(F.countDistinct(_c(f.name)).alias(f"__tw_d{i}"))
+        value = _c(f.name)
+        if f.dataType.typeName() == "string":
+            value = F.when(F.octet_length(value) > 32, F.md5(value)).otherwise(value)
+        aggs.append(F.countDistinct(value).alias(f"__tw_d{i}"))
     one = df.agg(*aggs)
     entries = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                         F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),

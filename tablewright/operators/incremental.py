@@ -27,7 +27,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ntz
@@ -99,8 +99,11 @@ def merge_rows(target: DataFrame, batch: DataFrame, key: str | list[str] | None,
 
     Columns in ``exclude_columns`` keep the target's value on matched rows.
     ``predicates`` limit which target rows can match; other target rows are
-    kept as they are. Sides are picked by presence flags, so an incoming NULL
+    kept as they are. Sides are picked by a presence flag, so an incoming NULL
     overwrites the old value. Without a key this is an append.
+
+    The target is only ever the streamed side of a join: a small batch is
+    broadcast, and the target is neither shuffled nor sorted.
     """
     keys = _keys(key)
     batch = align(batch, target.columns)
@@ -109,25 +112,17 @@ def merge_rows(target: DataFrame, batch: DataFrame, key: str | list[str] | None,
     if check_keys:
         check_unique_key(batch, keys)
     excluded = {c.lower() for c in exclude_columns or []}
-    frozen = target.limit(0)
-    if predicates:
-        cond = reduce(lambda a, b: a & b, [F.coalesce(_predicate(p), F.lit(False)) for p in predicates])
-        frozen = target.filter(~cond)
-        target = target.filter(cond)
-    t = target.withColumn("__tw_in_target", F.lit(True)).alias("t")
+    may_match = reduce(lambda a, b: a & b, [F.coalesce(_predicate(p), F.lit(False)) for p in predicates or []], F.lit(True))
+    t = target.withColumn("__tw_may_match", may_match).alias("t")
     b = batch.withColumn("__tw_in_batch", F.lit(True)).alias("b")
-    joined = t.join(b, _match(t, b, keys), "full_outer")
-    in_b = F.col("b.__tw_in_batch").isNotNull()
-    in_t = F.col("t.__tw_in_target").isNotNull()
-    cols = []
-    for c in target.columns:
-        tc, bc = F.col(f"t.`{c}`"), F.col(f"b.`{c}`")
-        if c.lower() in excluded:
-            cols.append(F.when(in_t, tc).otherwise(bc).alias(c))
-        else:
-            cols.append(F.when(in_b, bc).otherwise(tc).alias(c))
-    merged = joined.select(cols)
-    return merged.unionByName(frozen) if predicates else merged
+    cond = reduce(lambda x, k: x & F.col(f"t.`{k}`").eqNullSafe(F.col(f"b.`{k}`")), keys, F.col("t.__tw_may_match"))
+    in_batch = F.col("b.__tw_in_batch").isNotNull()
+    updated = t.join(b, cond, "left").select(*[
+        F.col(f"t.`{c}`") if c.lower() in excluded
+        else F.when(in_batch, F.col(f"b.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in target.columns])
+    matched = t.join(b, cond, "left_semi").select(*keys).distinct()
+    inserted = batch.join(matched, _match(batch, matched, keys), "left_anti")
+    return updated.unionByName(inserted)
 
 
 def high_water_mark(target: DataFrame, cursor: str):
@@ -179,6 +174,23 @@ def append_into(batch: DataFrame, table: str) -> None:
     align(batch, table_columns(spark, table)).write.insertInto(table)
 
 
+def in_partitions(values: list[Row], parts: list[str]) -> Column:
+    """A filter for rows of the given partitions, in literals that prune the scan of a partitioned table."""
+    by_outer: dict[tuple, list] = {}
+    for row in values:
+        by_outer.setdefault(tuple(row[p] for p in parts[:-1]), []).append(row[parts[-1]])
+    anywhere = F.lit(False)
+    for outer, last in by_outer.items():
+        known = [F.expr(_sql_literal(v)) for v in last if v is not None]
+        here = F.col(f"`{parts[-1]}`").isin(known) if known else F.lit(False)
+        if len(known) < len(last):
+            here = here | F.col(f"`{parts[-1]}`").isNull()
+        for p, v in zip(parts, outer):
+            here = here & (F.col(f"`{p}`").isNull() if v is None else F.col(f"`{p}`") == F.expr(_sql_literal(v)))
+        anywhere = anywhere | here
+    return anywhere
+
+
 def rewrite_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], parts: list[str],
                        apply) -> list[dict]:
     """Rewrite only the partitions a keyed load can change; the others keep their files.
@@ -190,21 +202,20 @@ def rewrite_partitions(spark: SparkSession, table: str, batch: DataFrame, keys:
     replaced only when it commits, so reading them in the same job is safe.
     The job records which partitions it wrote; an affected partition left
     with no rows is dropped, since dynamic overwrite would keep it as it was.
-    The affected set (one row per partition) is staged once, and the stored
-    rows are narrowed to it by a semi-join on the partition columns, which
-    dynamic partition pruning turns into a pruned scan. Returns the
-    partitions dropped.
+    The affected partition values (as many as there are partitions, at most)
+    become literal filters, so the scan lists and reads those partitions only.
+    Returns the partitions dropped.
     """
     target = spark.table(table)
     batch_keys = batch.select(*keys).distinct()
     matched = target.join(batch_keys, _match(target, batch_keys, keys), "left_semi").select(*parts)
-    with staged(batch.select(*parts).unionByName(matched).distinct(), table) as affected:
-        scope = target.join(affected, [target[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
-        written = Observation(f"written_partitions_{uuid.uuid4().hex[:8]}")
-        new = apply(scope).observe(written, F.collect_set(F.struct(*parts)).alias("parts"))
-        insert_overwrite(new, table)
-        filled = {tuple(r) for r in written.get.get("parts") or []}
-        emptied = [r for r in affected.collect() if tuple(r) not in filled]
+    affected = batch.select(*parts).unionByName(matched).distinct().collect()
+    written = Observation(f"written_partitions_{uuid.uuid4().hex[:8]}")
+    new = (apply(target.filter(in_partitions(affected, parts)))
+           .observe(written, F.collect_set(F.struct(*parts)).alias("parts")))
+    insert_overwrite(new, table)
+    filled = {tuple(r) for r in written.get.get("parts") or []}
+    emptied = [r for r in affected if tuple(r) not in filled]
     for row in emptied:
         spec = ", ".join(f"`{p}` = {_sql_literal(row[p])}" for p in parts)
         spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")

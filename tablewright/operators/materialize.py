@@ -121,21 +121,16 @@ class Layout:
         return df.sortWithinPartitions(*keys)
 
 
-# How many tasks share the rows of one partition value when a table is written.
-PARTITION_SPREAD = 8
-
-
-def cluster_by_partition(df: DataFrame, partition_by: list[str], spread: int = PARTITION_SPREAD) -> DataFrame:
-    """Shuffle rows so each partition value is written by at most ``spread`` tasks.
+def cluster_by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of each partition value together, in tasks of an even size.
 
     Without this every task writes one file per partition value it holds,
-    which gives tasks x values small files. The spread is a hash of the whole
-    row, so it is deterministic (a retried task sees the same rows) and a
-    partition value holding most of the data still spreads over ``spread``
-    tasks.
+    which gives tasks x values small files. Adaptive execution sizes the tasks
+    by bytes (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): small
+    partition values share a task, and a large one is split over as many as
+    it needs.
     """
-    salt = F.pmod(F.hash(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-    return df.repartition(*[F.col(f"`{c}`") for c in partition_by], salt)
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in partition_by])
 
 
 def _write_side(df: DataFrame, side: str, layout: Layout, column_types: dict[str, str] | None) -> None:

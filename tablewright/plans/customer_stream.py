@@ -9,7 +9,7 @@ from tablewright.operators.materialize import store_table
 from tablewright.plans.order_feed import stream_location
 from tablewright.session import job_database, job_folder
 from tablewright.sources.tables import declared_schema, table_path
-from tablewright.streaming.upserts import StreamSpec, needs_start, run_upsert_stream
+from tablewright.streaming.upserts import MICRO_BATCH_BYTES, StreamSpec, needs_start, run_upsert_stream
 
 # Declared schema of the customer change log.
 CHANGE_COLUMNS = {"change_id": "bigint", "customer_id": "bigint", "first_name": "string", "last_name": "string",
@@ -32,7 +32,7 @@ def current_customers(spark: SparkSession, data_dir: str, table: str, checkpoint
         store_table(spark.createDataFrame([], schema).select(*STATE_COLUMNS), table)
     folder, pattern = stream_location(spark, table_path(data_dir, "customer_updates"))
     spec = StreamSpec(folder=folder, pattern=pattern, schema=schema, key="customer_id",
-                      order=["updated_at", "change_id"], max_files_per_trigger=1)
+                      order=["updated_at", "change_id"], max_bytes_per_trigger=MICRO_BATCH_BYTES)
     for _ in range(2):
         run_upsert_stream(spark, spec, table, checkpoint, prepare=lambda df: df.select(*STATE_COLUMNS))
     return spark.table(table).filter(F.col("op") == "upsert").select(*CUSTOMER_COLUMNS)

@@ -30,7 +30,7 @@ from tablewright.operators.snapshots import latest_per_key
 from tablewright.plans.shop import ORDER_STATUSES, read_source
 from tablewright.session import job_database, job_folder
 from tablewright.sources.tables import declared_schema, table_path
-from tablewright.streaming.upserts import StreamSpec, needs_start, run_upsert_stream
+from tablewright.streaming.upserts import MICRO_BATCH_BYTES, StreamSpec, needs_start, run_upsert_stream
 
 # Declared schema of the order feed.
 FEED_COLUMNS = {"update_id": "bigint", "batch_id": "int", "loaded_at": "timestamp", "order_id": "bigint",
@@ -111,7 +111,7 @@ def merged_orders(spark: SparkSession, data_dir: str, table: str, one_by_one: bo
 
 
 def merged_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders kept current by merging each daily feed batch on order_id."""
+    """Orders brought up to date with a backlog of feed batches, merged on order_id in one catch-up load."""
     return merged_orders(spark, data_dir, f"{job_database(spark, 'orders_feed_merge')}.orders_current")
 
 
@@ -153,7 +153,7 @@ def replaced_orders(spark: SparkSession, data_dir: str, table: str, one_by_one:
 
 
 def replaced_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders kept current by delete+insert of each feed batch on order_id (repeats kept)."""
+    """Orders brought up to date with a backlog of feed batches: delete+insert on order_id in one load, repeats kept."""
     return replaced_orders(spark, data_dir, f"{job_database(spark, 'orders_feed_delete_insert')}.orders_rows")
 
 
@@ -193,7 +193,8 @@ def high_water_appends(spark: SparkSession, data_dir: str, table: str, one_by_on
 
 def high_water_appends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows appended run by run above the stored high-water mark of updated_at."""
-    return high_water_appends(spark, data_dir, f"{job_database(spark, 'orders_event_high_water')}.order_events")
+    return high_water_appends(spark, data_dir, f"{job_database(spark, 'orders_event_high_water')}.order_events",
+                              one_by_one=True)
 
 
 HIGH_WATER_APPENDS_SQL = """
@@ -229,7 +230,7 @@ def order_month(order_date: str = "order_date") -> F.Column:
 
 
 def streamed_orders(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_bytes_per_trigger: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Start from the distinct export, then stream the feed with newest-version-wins upserts.
 
     The stored table keeps ``update_id`` so ties on ``updated_at`` are decided
@@ -245,7 +246,7 @@ def streamed_orders(spark: SparkSession, data_dir: str, table: str, checkpoint:
         store_table(start, table, Layout(partition_by=(ORDER_MONTH,)))
     folder, pattern = stream_location(spark, table_path(data_dir, "order_updates"))
     spec = StreamSpec(folder=folder, pattern=pattern, schema=FEED_SCHEMA, key="order_id",
-                      order=VERSION_ORDER, max_files_per_trigger=max_files_per_trigger)
+                      order=VERSION_ORDER, max_bytes_per_trigger=max_bytes_per_trigger)
     columns = [c for c in start.columns if c != ORDER_MONTH]
     for _ in range(2):
         run_upsert_stream(spark, spec, table, checkpoint,
@@ -288,7 +289,7 @@ def changed_orders(merged: DataFrame, streamed: DataFrame) -> DataFrame:
 
 
 def merge_vs_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that end differently under batch-by-batch merge than under newest-version streaming."""
+    """Orders that end differently when the backlog is merged in batch order than when the newest version wins."""
     return changed_orders(merged_orders_job(spark, data_dir), streamed_orders_job(spark, data_dir))
 
 
@@ -312,25 +313,26 @@ def batch_quality(feed: DataFrame, customers: DataFrame) -> DataFrame:
 
     Late means ``updated_at`` before the day preceding the load
     (epoch + batch_id - 1 days). Orphan users are non-NULL ``user_id`` values
-    with no customer. Everything comes from one grouping of the feed (after
-    counting copies per distinct row) and one join against the customer ids.
+    with no customer. Copies are counted per distinct row, with the digest of
+    the long notes in their place. Users are counted per batch before they meet
+    the customers, so an account with very many orders is one row per batch there.
     """
-    ids = customers.select(F.col("id").alias("__tw_cid")).distinct()
-    flagged = (feed.join(ids, F.col("user_id") == F.col("__tw_cid"), "left")
-               .withColumn("__tw_orphan", F.col("user_id").isNotNull() & F.col("__tw_cid").isNull())
-               .drop("__tw_cid"))
-    copies = flagged.groupBy(*feed.columns, "__tw_orphan").agg(F.count(F.lit(1)).alias("__tw_n"))
+    users = feed.filter(F.col("user_id").isNotNull()).groupBy("batch_id", "user_id").agg(F.count(F.lit(1)).alias("__tw_u"))
+    orphans = (users.join(customers, users["user_id"] == customers["id"], "left_anti")
+               .groupBy(F.col("batch_id").alias("__tw_batch")).agg(F.sum("__tw_u").alias("orphan_users")))
+    copies = feed.withColumn("note", F.md5("note")).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__tw_n"))
     n = F.col("__tw_n")
     late_before = F.date_add(F.lit(FEED_EPOCH).cast("date"), F.col("batch_id") - 1).cast("timestamp_ntz")
     bad = F.col("status").isNotNull() & ~F.col("status").isin(list(ORDER_STATUSES))
-    return copies.groupBy("batch_id").agg(
+    report = copies.groupBy("batch_id").agg(
         F.sum(n).cast("bigint").alias("n_rows"),
         (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         F.countDistinct("order_id").cast("bigint").alias("orders"),
         F.sum(F.when(F.col("updated_at") < late_before, n).otherwise(0)).cast("bigint").alias("late_rows"),
         F.sum(F.when(F.col("status").isNull(), n).otherwise(0)).cast("bigint").alias("null_status"),
-        F.sum(F.when(bad, n).otherwise(0)).cast("bigint").alias("bad_status"),
-        F.sum(F.when(F.col("__tw_orphan"), n).otherwise(0)).cast("bigint").alias("orphan_users"))
+        F.sum(F.when(bad, n).otherwise(0)).cast("bigint").alias("bad_status"))
+    return (report.join(orphans, F.col("batch_id").eqNullSafe(F.col("__tw_batch")), "left")
+            .select(*report.columns, F.coalesce("orphan_users", F.lit(0)).cast("bigint").alias("orphan_users")))
 
 
 def batch_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,15 @@ ALL_ORDERS_SQL = "SELECT id, user_id, order_date, status, updated_at FROM raw_or
 
 
 def refreshed_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append feed batches 1-100, then fully refresh the table from 'batches up to 200'.
+    """Append feed batches 1-100, one load each, then fully refresh the table from 'batches up to 200'.
 
     The refresh rebuilds under a side name and swaps, so nothing of the
     earlier appends survives.
     """
     feed = read_feed(spark, data_dir).select(*FEED_COLUMNS)
     table = f"{job_database(spark, 'feed_full_refresh')}.feed_rows"
-    incremental(feed.filter(F.col("batch_id") <= 50), table)
-    incremental(feed.filter(F.col("batch_id").between(51, 100)), table, strategy="append", stage_batch=False)
+    for batch in range(1, 101):
+        incremental(feed.filter(F.col("batch_id") == batch), table, strategy="append", stage_batch=False)
     incremental(feed.filter(F.col("batch_id") <= 200), table, full_refresh=True)
     return spark.table(table)
 

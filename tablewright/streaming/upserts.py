@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewright.operators.incremental import rewrite_partitions
-from tablewright.operators.materialize import partition_columns, relation_kind, store_table
+from tablewright.operators.materialize import partition_columns, relation_kind, staged, store_table
 from tablewright.operators.snapshots import latest_per_key
 
 
@@ -39,9 +39,13 @@ def upsert_newest(target: DataFrame, batch: DataFrame, key: str | list[str], ord
     return latest_per_key(target.unionByName(batch), key, order)
 
 
+#: Input of one micro-batch: each one rewrites what it touches of the target, so it should be worth that.
+MICRO_BATCH_BYTES = 16 * 1024 ** 3
+
+
 @dataclass
 class StreamSpec:
-    """Where a keyed stream reads from and how its rows are ordered."""
+    """Where a keyed stream reads from, how its rows are ordered, and how much a micro-batch takes (files or bytes)."""
 
     folder: str
     schema: T.StructType
@@ -49,6 +53,7 @@ class StreamSpec:
     order: list[str]
     pattern: str | None = None
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int | None = None
 
 
 def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpoint: str,
@@ -68,18 +73,20 @@ def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpo
         reader = reader.option("pathGlobFilter", spec.pattern)
     if spec.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", spec.max_files_per_trigger)
+    if spec.max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", spec.max_bytes_per_trigger)
     stream = reader.parquet(spec.folder)
     batches: list[int] = []
     keys = [spec.key] if isinstance(spec.key, str) else list(spec.key)
     parts = partition_columns(spark, table)
 
     def apply(df: DataFrame, epoch: int) -> None:
-        rows = prepare(df)
         if parts:
-            rewrite_partitions(spark, table, rows, keys, parts,
-                               lambda scope: upsert_newest(scope, rows, spec.key, spec.order))
+            with staged(prepare(df), table) as rows:
+                rewrite_partitions(spark, table, rows, keys, parts,
+                                   lambda scope: upsert_newest(scope, rows, spec.key, spec.order))
         else:
-            store_table(upsert_newest(spark.table(table), rows, spec.key, spec.order), table)
+            store_table(upsert_newest(spark.table(table), prepare(df), spec.key, spec.order), table)
         batches.append(epoch)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

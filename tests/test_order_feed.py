@@ -10,10 +10,16 @@ from tablewright.plans import order_feed as of
 from tablewright.session import job_database
 from tests.oracle import as_multiset, assert_same_rows
 
+
+def backlog_above_marks(spark, data_dir):
+    """All batches in one load; test_catch_up_equals_one_by_one compares it with single loads."""
+    return of.high_water_appends(spark, data_dir, f"{job_database(spark, 'marks')}.order_events")
+
+
 CASES = [
     (of.batch_quality_job, of.BATCH_QUALITY_SQL),
     (of.streamed_orders_job, of.STREAMED_ORDERS_SQL),
-    (of.high_water_appends_job, of.HIGH_WATER_APPENDS_SQL),
+    (backlog_above_marks, of.HIGH_WATER_APPENDS_SQL),
     (of.merged_orders_job, of.MERGED_ORDERS_SQL),
     (of.replaced_orders_job, of.REPLACED_ORDERS_SQL),
     (of.merge_vs_stream_job, of.MERGE_VS_STREAM_SQL),

@@ -6,8 +6,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tablewright.operators.materialize import Layout, store_table
 from tablewright.operators import checks, incremental as inc, snapshots as sn
 from tablewright.plans import customer_history, order_models, quality, shop
+from tablewright.session import job_database
 from tests.oracle import as_multiset
 
 BAD_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -27,6 +29,47 @@ def test_keyed_loads_plan_equi_joins(spark):
         assert not any(j in plan for j in BAD_JOINS), plan
 
 
+@pytest.mark.parametrize("excluded", [None, ["v"]])
+def test_a_small_merge_batch_is_broadcast_and_the_target_stays_put(spark, excluded):
+    db = job_database(spark, "merge_plan")
+    target = store_table(spark.range(100_000).selectExpr("id AS k", "id AS v", "repeat('x', 300) AS w"), f"{db}.target")
+    batch = store_table(spark.range(99_999, 100_002).selectExpr("id AS k", "-id AS v", "'new' AS w"), f"{db}.batch")
+    merged = inc.merge_rows(target, batch, "k", exclude_columns=excluded)
+    plan = plan_of(merged)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    rows = {r.k: (r.v, r.w) for r in merged.where("k >= 99998").collect()}
+    assert rows == {99_998: (99_998, "x" * 300), 99_999: (99_999 if excluded else -99_999, "new"),
+                    100_000: (-100_000, "new"), 100_001: (-100_001, "new")}
+    assert merged.count() == 100_002
+
+
+def test_a_large_partition_value_is_written_by_many_tasks_and_small_ones_by_one(spark):
+    db = job_database(spark, "spread")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 200_000, 1, 32).selectExpr("IF(id < 190000, 100, 1) AS p",
+                                                     "sha2(CAST(id AS STRING), 256) AS v")
+    spark.conf.set(key, "256k")
+    try:
+        large = store_table(rows, f"{db}.large", Layout(partition_by=("p",)))
+    finally:
+        spark.conf.unset(key)
+    assert len([f for f in large.inputFiles() if "p=100" in f]) > 8
+    many = store_table(spark.range(0, 20_000, 1, 32).selectExpr("id % 40 AS p", "id"), f"{db}.many",
+                       Layout(partition_by=("p",)))
+    assert len(many.inputFiles()) == 40
+
+
+def test_partition_values_become_filters_of_the_scan(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (None, "b", 3), (1, None, 4), (None, None, 5)],
+                                 "p int, q string, v int")
+    table = store_table(rows, f"{job_database(spark, 'pruned')}.t", Layout(partition_by=("p", "q")))
+    wanted = rows.where("v IN (1, 3, 4)").select("p", "q").collect()
+    found = table.filter(inc.in_partitions(wanted, ["p", "q"]))
+    assert sorted(r.v for r in found.collect()) == [1, 3, 4]
+    assert "PartitionFilters: []" not in plan_of(found)
+    assert table.filter(inc.in_partitions([], ["p", "q"])).count() == 0
+
+
 def test_newest_per_key_is_a_partial_aggregate(spark):
     rows = spark.createDataFrame([(1, 5, "a")] * 50 + [(2, 1, "b")], "k int, t int, v string")
     plan = plan_of(sn.latest_per_key(rows, "k", ["t"]))
