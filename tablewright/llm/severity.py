@@ -102,9 +102,10 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     Rows without a text, an id or a label are left out. With no toxic or no clean document, nothing can be learned: the
     model then has no features and predicts grade 0.
     """
-    labelled = (docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-                .where(F.col("text").isNotNull() & F.col("toxic").isNotNull()))
-    picked = (labelled.groupBy(F.xxhash64("text").alias("version")).agg(F.max("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    # Only hashes of the texts are shuffled to meet their labels.
+    versions = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"))
+    labelled = versions.join(labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id")
+    picked = (labelled.groupBy("version").agg(F.max("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
               .orderBy("version").limit(SAMPLE))
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
                     .select("text", F.col("toxic") > 0).toDF("text", "toxic").repartition(12), "labelled-sample")
