@@ -154,16 +154,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     smallest id of the group, and ``n_links`` counts the verified links of the document's text. A document without words
     (also a null text) or without an id is a group of its own. Repeated rows give repeated rows.
     """
-    words = F.transform(plain_words(F.col("text")), lambda w: F.shiftright(F.hash(w), 16).cast("short"))
-    base = stored(docs.select("id", "version", words.alias("words"))
-                  .select("*", F.xxhash64("words").alias("copy"), F.xxhash64(F.lit("check"), "words").alias("copy_check"),
-                          F.size("words").alias("n_words")), "document-words")
+    numbers = F.transform("spelled", lambda w: F.shiftright(F.hash(w), 16).cast("short"))
+    base = stored(docs.select("id", "version", plain_words(F.col("text")).alias("spelled"))
+                  .select("id", "version", numbers.alias("words"), F.xxhash64("spelled").alias("copy"),
+                          F.xxhash64(F.lit("check"), "spelled").alias("copy_check"), F.size("spelled").alias("n_words")),
+                  "document-words")
     usable = base.where("n_words > 0 AND id IS NOT NULL")
     copies = stored(usable.groupBy("copy", "copy_check").agg(F.min("id").alias("first_id")), "copies")
     firsts = stored(usable.join(copies.select("copy", "copy_check", F.col("first_id").alias("id")),
                                 ["copy", "copy_check", "id"], "left_semi").dropDuplicates(["id"]).select("id", "n_words", "words"), "distinct-texts")
 
-    sketches = stored(firsts.select("id", "words").mapInArrow(_sketch, "id long, sketch long"), "sketches")
+    # A text of fewer words than a k-mer is a near duplicate of equal texts only, and these are folded already.
+    sketches = stored(firsts.where(F.col("n_words") >= K).select("id", "words").mapInArrow(_sketch, "id long, sketch long"), "sketches")
     centres = sketches.groupBy("sketch").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     pairs = sketches.join(centres, "sketch").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     one = firsts.select(F.col("id").alias("a"), F.col("words").alias("one"), F.col("n_words").alias("n_one"))
