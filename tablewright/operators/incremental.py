@@ -265,7 +265,8 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
     """Run one incremental load of ``batch`` into ``table``.
 
     The first run, a full refresh, or a view holding the name stores the
-    batch as it is (no key handling; duplicates survive). Later runs stage
+    batch as it is (no key handling; duplicates survive). A refreshed table
+    stays partitioned as it was, unless ``layout`` says otherwise. Later runs stage
     the batch once, reconcile schemas (``on_schema_change``), widen columns,
     then apply the strategy: delete+insert when a key is given and none is
     named, append otherwise.
@@ -277,6 +278,9 @@ def incremental(batch: DataFrame, table: str, unique_key: str | list[str] | None
         raise ValueError(f"unknown incremental strategy {chosen!r}; use one of {STRATEGIES}")
     kind = relation_kind(spark, table)
     if kind is None or kind == "view" or full_refresh:
+        if kind == "table" and layout is None:
+            kept = [c for c in partition_columns(spark, table) if c in batch.columns]
+            layout = Layout(partition_by=tuple(kept))
         store_table(batch, table, layout)
         return LoadReport(table, chosen, created=True)
 

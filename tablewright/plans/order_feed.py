@@ -229,6 +229,33 @@ def order_month(order_date: str = "order_date") -> F.Column:
     return F.coalesce(F.trunc(F.col(order_date), "month"), F.lit(NO_DATE_MONTH).cast("date"))
 
 
+def run_order_stream(spark: SparkSession, raw_orders: DataFrame, feed_path: str, table: str, checkpoint: str,
+                     max_bytes_per_trigger: int = MICRO_BATCH_BYTES) -> int:
+    """Take what is new in the feed into the orders table, then stop; return the number of feed rows taken in.
+
+    The first run creates the table from the order export; later ones go on with it.
+    """
+    start = export_as_current(raw_orders.distinct(), True, True).withColumn(ORDER_MONTH, order_month())
+    if needs_start(spark, table, checkpoint):
+        store_table(start, table, Layout(partition_by=(ORDER_MONTH,)))
+    folder, pattern = stream_location(spark, feed_path)
+    spec = StreamSpec(folder=folder, pattern=pattern, schema=FEED_SCHEMA, key="order_id",
+                      order=VERSION_ORDER, max_bytes_per_trigger=max_bytes_per_trigger)
+    columns = [c for c in start.columns if c != ORDER_MONTH]
+    taken_in: list[int] = []
+    run_upsert_stream(spark, spec, table, checkpoint, on_batch=taken_in.append,
+                      prepare=lambda df: df.select(*columns).withColumn(ORDER_MONTH, order_month()))
+    return sum(taken_in)
+
+
+def run_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row on what a run did to a current-orders table: changed_rows (new or different) and table_rows."""
+    old = before.select(F.col("order_id").alias("old_id"), F.struct(*CURRENT_ORDER_COLUMNS).alias("old"))
+    changed = ~F.col("old").eqNullSafe(F.struct(*CURRENT_ORDER_COLUMNS))
+    return (after.join(old, F.col("order_id") == F.col("old_id"), "left")
+            .agg(F.count_if(changed).alias("changed_rows"), F.count("*").alias("table_rows")))
+
+
 def streamed_orders(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                     max_bytes_per_trigger: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Start from the distinct export, then stream the feed with newest-version-wins upserts.
@@ -240,17 +267,9 @@ def streamed_orders(spark: SparkSession, data_dir: str, table: str, checkpoint:
     checkpoint and finds nothing new. A later call with the same table and
     checkpoint goes on with the stored table.
     """
-    start = (export_as_current(read_source(spark, data_dir, "raw_orders").distinct(), True, True)
-             .withColumn(ORDER_MONTH, order_month()))
-    if needs_start(spark, table, checkpoint):
-        store_table(start, table, Layout(partition_by=(ORDER_MONTH,)))
-    folder, pattern = stream_location(spark, table_path(data_dir, "order_updates"))
-    spec = StreamSpec(folder=folder, pattern=pattern, schema=FEED_SCHEMA, key="order_id",
-                      order=VERSION_ORDER, max_bytes_per_trigger=max_bytes_per_trigger)
-    columns = [c for c in start.columns if c != ORDER_MONTH]
+    raw_orders = read_source(spark, data_dir, "raw_orders")
     for _ in range(2):
-        run_upsert_stream(spark, spec, table, checkpoint,
-                          prepare=lambda df: df.select(*columns).withColumn(ORDER_MONTH, order_month()))
+        run_order_stream(spark, raw_orders, table_path(data_dir, "order_updates"), table, checkpoint, max_bytes_per_trigger)
     return spark.table(table).select(*CURRENT_ORDER_COLUMNS)
 
 

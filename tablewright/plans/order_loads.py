@@ -147,3 +147,27 @@ SELECT * FROM p WHERE pay_month NOT IN (DATE '2024-03-01', DATE '2024-04-01')
 UNION ALL
 SELECT * FROM p WHERE pay_month IN (DATE '2024-03-01', DATE '2024-04-01') AND amount IS NOT NULL
 """
+
+
+def refreshed_payment_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and their amount per month, after a full refresh of the table they are stored in.
+
+    The table is partitioned by month and loaded in two runs with amounts in cents. Then its model changes to currency
+    units, and a full refresh rebuilds it in the same partitions.
+    """
+    payments = with_pay_month(read_source(spark, data_dir, "raw_payments"))
+    table = f"{job_database(spark, 'payments_refresh')}.payments"
+    cut = ntz(dt.datetime(2024, 7, 1))
+    incremental(payments.filter(F.col("created_at") < cut), table, layout=Layout(partition_by=("pay_month",)))
+    incremental(payments.filter(F.col("created_at") >= cut), table, strategy="append", stage_batch=False)
+    in_units = payments.withColumn("amount", (F.col("amount").cast("decimal(20,0)") / 100).cast("decimal(22,2)"))
+    incremental(in_units, table, full_refresh=True)
+    return spark.table(table).groupBy("pay_month").agg(
+        F.count("*").alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
+
+
+REFRESHED_PAYMENT_MONTHS_SQL = """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS pay_month, count(*) AS payments,
+       CAST(sum(CAST(amount AS DECIMAL(20, 0)) * 0.01) AS DECIMAL(38, 2)) AS amount
+FROM raw_payments GROUP BY 1
+"""

@@ -19,9 +19,10 @@ _NAME_OK = re.compile(r"[^a-z0-9_]")
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for job state, from ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the session's warehouse
+    When a local session names none, a folder under the session's warehouse
     directory is used and recorded as the checkpoint directory, so that
-    ``DataFrame.checkpoint`` and the stored tables land side by side.
+    ``DataFrame.checkpoint`` and the stored tables land side by side. On a
+    cluster that folder might lie on one machine only, so it is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -29,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     chosen = f"{warehouse}/_tablewright_state"
     spark.sparkContext.setCheckpointDir(chosen)

@@ -17,10 +17,12 @@ again resumes from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.incremental import rewrite_partitions
@@ -57,14 +59,16 @@ class StreamSpec:
 
 
 def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpoint: str,
-                      prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> int:
+                      prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+                      on_batch: Callable[[int], None] | None = None) -> int:
     """Apply all available files to ``table`` with newest-wins upserts, then stop.
 
     ``prepare`` maps raw stream rows to the table's columns (it must keep the
     key and order columns). The table must exist. A partitioned table has
     only the partitions a micro-batch touches rewritten (those its rows go to
     and those holding its keys); an unpartitioned one is rewritten whole.
-    Returns the number of micro-batches processed in this run.
+    ``on_batch`` is told each micro-batch's number of rows. Returns the number
+    of micro-batches processed in this run.
     """
     if relation_kind(spark, table) != "table":
         raise ValueError(f"{table} must exist before the stream starts")
@@ -81,6 +85,9 @@ def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpo
     parts = partition_columns(spark, table)
 
     def apply(df: DataFrame, epoch: int) -> None:
+        counted = Observation(f"micro_batch_{uuid.uuid4().hex[:8]}")
+        if on_batch:
+            df = df.observe(counted, F.count(F.lit(1)).alias("n"))
         if parts:
             with staged(prepare(df), table) as rows:
                 rewrite_partitions(spark, table, rows, keys, parts,
@@ -88,6 +95,8 @@ def run_upsert_stream(spark: SparkSession, spec: StreamSpec, table: str, checkpo
         else:
             store_table(upsert_newest(spark.table(table), prepare(df), spec.key, spec.order), table)
         batches.append(epoch)
+        if on_batch:
+            on_batch(counted.get["n"])
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
