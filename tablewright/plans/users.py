@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.materialize import store_view
+from tablewright.operators.materialize import store_table, store_view
 from tablewright.sources.seeds import (DECIMAL_PATTERN, INT_PATTERN, TIMESTAMP_PATTERN, infer_types,
                                        inferred_types_frame, load_seed)
 from tablewright.sources.tables import table_path
@@ -47,8 +47,13 @@ USER_TYPES_SQL = "\nUNION ALL".join(_duck_rule(c, i + 1) for i, c in enumerate(U
 
 
 def load_user_seed(spark: SparkSession, csv_path: str, table: str):
-    """Load the user CSV as a typed seed table (inferred types, id and birth_date declared)."""
-    return load_seed(spark, csv_path, table, USER_SEED_TYPES, USER_SEED_FORMATS)
+    """Load the user CSV as a typed seed table (inferred types, id and birth_date declared).
+
+    The inferred types and longest byte lengths are stored beside it, as ``<table>_columns``.
+    """
+    stored, report = load_seed(spark, csv_path, table, USER_SEED_TYPES, USER_SEED_FORMATS)
+    store_table(inferred_types_frame(spark, report), f"{table}_columns")
+    return stored, report
 
 
 GENDER_SUMMARY_VIEW = "SELECT gender, count(*) AS ct FROM {table} GROUP BY gender"

@@ -13,6 +13,7 @@ from tablewright.operators.incremental import delete_insert_batches
 from tablewright.operators.materialize import Layout, store_table
 from tablewright.operators.schema import _wider
 from tablewright.plans.customer_stream import current_customers
+from tablewright.plans.users import load_user_seed
 from tablewright.session import job_database, job_folder
 from tablewright.sources.seeds import read_csv_text
 
@@ -50,6 +51,15 @@ def test_standard_csv_quoting(spark, tmp_path):
     assert [r.text for r in rows] == ['say "hi", ok', "two\nlines", None]
 
 
+def test_the_user_seed_stores_its_column_report(spark, tmp_path):
+    names = ["first_name", "last_name", "email", "gender", "ip_address", "birth_date"]
+    (tmp_path / "seed.csv").write_text("id," + ",".join(names) + "\n1,Zoé,Ng,,,,01/31/1990\n")
+    table = f"{job_database(spark, 'users')}.users"
+    assert load_user_seed(spark, str(tmp_path / "seed.csv"), table)[0].first()["birth_date"] == dt.date(1990, 1, 31)
+    longest = {r.column_name: r.max_bytes for r in spark.table(f"{table}_columns").collect()}
+    assert (longest["first_name"], longest["last_name"], longest["email"]) == (4, 2, None)
+
+
 def test_declared_types_keep_columns_apart(spark):
     rows = spark.createDataFrame([("a", "p", "b")], "a string, p string, b string")
     stored = store_table(rows, f"{job_database(spark, 'order')}.t", Layout(partition_by=("p",)), {"a": "varchar(5)"})
