@@ -4,9 +4,12 @@ A document's k-mers are its runs of five words, each labelled with how often it
 hash functions, the sketch takes the two k-mers of lowest hash and keeps the order in which they stand in the text. Two
 documents then agree on a sketch only if they share k-mers in the same order, so sketches follow edit similarity.
 
-Documents that agree on a sketch form a bucket. Each is compared with the bucket's first document only, never with all
-others; with many sketches, members of a group meet over and over. A pair is linked if an alignment of its words needs
-few enough edits, and groups are the connected components of the links. Exact copies are folded before all this.
+Documents that agree on a sketch form a bucket, and each is compared with the bucket's first document. A pair is linked if
+an alignment of its words needs few enough edits. Members unlike the first one may still be like each other, as where many
+documents share a passage. They are dealt into smaller buckets by further sketches, of single words, and compared with the
+first document there, until no bucket has two members left. Single words tell such documents apart even where scattered
+edits leave no k-mer outside the passage intact. Groups are the connected components of the links. Exact copies are folded
+before all this.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from tablewright.llm.text import documents, plain_words, stored
 
 K = 5
 SKETCHES = 24
+#: Sketches of single words, of which each smaller bucket takes two more.
+WORD_SKETCHES = 64
 SIMILARITY = 0.8
 
 #: Words sketched at once in a task; a longer document is sketched by itself.
@@ -40,6 +45,26 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _labelled(items: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Hashes of items, each with how often it occurred before in its document."""
+    by_item = np.argsort(items ^ _mixed(doc.astype(np.uint64) + np.uint64(7)), kind="stable")
+    same = np.zeros(len(items), bool)
+    same[1:] = (items[by_item[1:]] == items[by_item[:-1]]) & (doc[by_item[1:]] == doc[by_item[:-1]])
+    run = np.arange(len(items))
+    occurrence = np.empty(len(items), np.uint64)
+    occurrence[by_item] = run - np.maximum.accumulate(np.where(same, 0, run))
+    return _mixed(items + occurrence * _MIX)
+
+
+def word_sketches(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each of several hash functions, the word of lowest hash (documents x sketches), from the same input."""
+    starts = np.cumsum(sizes) - sizes
+    labelled = _labelled(_mixed((words.astype(np.uint64) + np.uint64(1)) * _MIX), np.repeat(np.arange(len(sizes)), sizes))
+    lowest = [np.minimum.reduceat((labelled ^ _mixed(np.array([j + 1], np.uint64))) * _MIX, starts)
+              for j in range(WORD_SKETCHES)]
+    return (_mixed(np.stack(lowest, axis=1) * _MIX) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def order_sketches(words: np.ndarray, sizes: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
     """Sketches (documents x sketches) of documents whose word numbers are laid end to end; no document is empty."""
     ends = np.cumsum(sizes)
@@ -56,14 +81,7 @@ def order_sketches(words: np.ndarray, sizes: np.ndarray, sketches: int = SKETCHE
     counts = np.bincount(doc, minlength=len(sizes))
     starts = np.cumsum(counts) - counts
 
-    by_kmer = np.argsort(kmers ^ _mixed(doc.astype(np.uint64) + np.uint64(7)), kind="stable")
-    same = np.zeros(len(kmers), bool)
-    same[1:] = (kmers[by_kmer[1:]] == kmers[by_kmer[:-1]]) & (doc[by_kmer[1:]] == doc[by_kmer[:-1]])
-    run = np.arange(len(kmers))
-    occurrence = np.empty(len(kmers), np.uint64)
-    occurrence[by_kmer] = run - np.maximum.accumulate(np.where(same, 0, run))
-    labelled = _mixed(kmers + occurrence * _MIX)
-
+    labelled = _labelled(kmers, doc)
     place = (np.arange(len(kmers)) - np.repeat(starts, counts)).astype(np.uint64) & np.uint64((1 << PLACE_BITS) - 1)
     low_bits, none = np.uint64((1 << PLACE_BITS) - 1), np.uint64(2 ** 64 - 1)
     out = np.empty((len(sizes), sketches), np.uint64)
@@ -77,7 +95,8 @@ def order_sketches(words: np.ndarray, sizes: np.ndarray, sketches: int = SKETCHE
     return out.view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, word numbers end to end, and sizes of some documents at a time, from rows (id, words)."""
     for batch in batches:
         ids, column = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
         words, sizes = column.flatten().to_numpy().view(np.uint16), np.diff(column.offsets.to_numpy())
@@ -86,12 +105,23 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while start < len(ids):
             begin = ends[start] - sizes[start]
             stop = max(start + 1, int(np.searchsorted(ends, begin + WORDS_AT_ONCE, side="right")))
-            found = order_sketches(words[begin:ends[stop - 1]], sizes[start:stop])
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[start:stop], SKETCHES)), pa.array(found.ravel())],
-                                             names=["id", "sketch"])
+            yield ids[start:stop], words[begin:ends[stop - 1]], sizes[start:stop]
             start = stop
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, words, sizes in _parts(batches):
+        found = order_sketches(words, sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, SKETCHES)), pa.array(found.ravel())], names=["id", "sketch"])
+
+
+def _sketch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, words, sizes in _parts(batches):
+        found = pa.array(word_sketches(words, sizes).ravel())
+        offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * WORD_SKETCHES)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(offsets, found)], names=["id", "by_word"])
+
+
 def banded_distance(a: list[int], b: list[int], most: int) -> int:
     """Edit distance between two word lists, or ``most + 1`` if it is larger.
 
@@ -144,14 +174,51 @@ def _align(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.Da
         for one, other in zip(batch["one"], batch["other"]):
             most = int((1 - similarity) * max(len(one), len(other)) + 1e-9)
             close.append(banded_distance(one.tolist(), other.tolist(), most) <= most)
-        yield batch.loc[close, ["a", "b"]]
+        yield batch[["a", "b"]].assign(close=np.array(close, bool))
+
+
+def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
+    """Verified pairs (a, b) of the texts in ``firsts`` (id, n_words, words) that meet in a bucket of (id, sketch)."""
+    one = firsts.select(F.col("id").alias("a"), F.col("words").alias("one"), F.col("n_words").alias("n_one"))
+    other = firsts.select(F.col("id").alias("b"), F.col("words").alias("other"), F.col("n_words").alias("n_other"))
+    members = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("bucket"))
+    compared = by_word = None
+    turn = 0
+    while True:
+        centres = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+        met = stored(members.join(centres, "bucket").where("a <> b"), "bucket-members")
+        if met.isEmpty():
+            break
+        pairs = met.select("a", "b").distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        sized = stored(pairs.join(one.select("a", "n_one"), "a").join(other.select("b", "n_other"), "b")
+                       .where(F.least("n_one", "n_other") >= similarity * F.greatest("n_one", "n_other")).select("a", "b"),
+                       "candidates")
+        aligned = stored(sized.join(one, "a").join(other, "b").select("a", "b", "one", "other")
+                         .mapInPandas(partial(_align, similarity=similarity), "a long, b long, close boolean"), "near-links")
+        compared = aligned if compared is None else compared.unionAll(aligned)
+        unlike = stored(met.join(compared.where("close"), ["a", "b"], "left_anti").select("b", "bucket"), "unlike-members")
+        if by_word is None:
+            again = firsts.join(unlike.select(F.col("b").alias("id")).distinct(), "id", "left_semi").select("id", "words")
+            by_word = stored(again.mapInArrow(_sketch_words, "id long, by_word array<int>"), "word-sketches")
+
+        def further(step: int):
+            return F.get("by_word", F.pmod(F.xxhash64("bucket", F.lit(step)), F.lit(WORD_SKETCHES)).cast("int"))
+        members = (unlike.join(by_word.withColumnRenamed("id", "b"), "b")
+                   .select("b", F.xxhash64("bucket", further(2 * turn), further(2 * turn + 1)).alias("bucket")))
+        turn += 1
+    if compared is None:
+        return firsts.sparkSession.createDataFrame([], "a long, b long")
+    return compared.where("close").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Rows (id, version, group_id, n_links) for documents given as (id, version, text).
 
     Similarity is 1 - edits / words of the longer text, over lower-cased words without punctuation. ``group_id`` is the
-    smallest id of the group, and ``n_links`` counts the verified links of the document's text. A document without words
+    smallest id of the group, and ``n_links`` counts the verified links of the document's text: pairs that were
+    compared and found similar, not all similar pairs of a group. A document without words
     (also a null text) or without an id is a group of its own. Repeated rows give repeated rows.
     """
     numbers = F.transform("spelled", lambda w: F.shiftright(F.hash(w), 16).cast("short"))
@@ -166,14 +233,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     # A text of fewer words than a k-mer is a near duplicate of equal texts only, and these are folded already.
     sketches = stored(firsts.where(F.col("n_words") >= K).select("id", "words").mapInArrow(_sketch, "id long, sketch long"), "sketches")
-    centres = sketches.groupBy("sketch").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = sketches.join(centres, "sketch").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    one = firsts.select(F.col("id").alias("a"), F.col("words").alias("one"), F.col("n_words").alias("n_one"))
-    other = firsts.select(F.col("id").alias("b"), F.col("words").alias("other"), F.col("n_words").alias("n_other"))
-    sized = (pairs.join(one.select("a", "n_one"), "a").join(other.select("b", "n_other"), "b")
-             .where(F.least("n_one", "n_other") >= similarity * F.greatest("n_one", "n_other")).select("a", "b"))
-    links = stored(stored(sized, "candidates").join(one, "a").join(other, "b").select("a", "b", "one", "other")
-                   .mapInPandas(partial(_align, similarity=similarity), "a long, b long"), "near-links")
+    links = _links(sketches, firsts, similarity)
 
     components = connected_components(links)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links")))

@@ -93,6 +93,24 @@ def test_near_duplicates_share_a_group(docs):
     assert kept.columns == docs.columns and not {5, 6} & {r.doc_id for r in kept.collect()}
 
 
+def test_near_duplicates_inside_a_shared_passage(spark):
+    """Documents of lower id share 70 of 100 words with each pair, but are near duplicates of nothing."""
+    rng = random.Random(6)
+    passage = sentence(100, 70)
+    rows = [(i, f"{passage} {sentence(200 + i, 30)}") for i in range(150)]
+    for i in range(150, 230, 2):
+        own = sentence(200 + i, 30).split()
+        edited = list(own)
+        for k in rng.sample(range(30), 10):
+            edited[k] = f"new{i}x{k}"
+        rows += [(i, f"{passage} {' '.join(own)}"), (i + 1, f"{passage} {' '.join(edited)}")]
+    table = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "id AS version", "text")
+    groups = {r["id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert all(groups[i] == i for i in range(150))
+    found = sum(groups[i] == groups[i + 1] == i for i in range(150, 230, 2))
+    assert found >= 38, found
+
+
 def test_banded_distance_is_exact_inside_the_band():
     def distance(a, b):
         above = list(range(len(b) + 1))
