@@ -4,6 +4,9 @@ A document's k-mers are its runs of five words, each labelled with how often it
 hash functions, the sketch takes the two k-mers of lowest hash and keeps the order in which they stand in the text. Two
 documents then agree on a sketch only if they share k-mers in the same order, so sketches follow edit similarity.
 
+In a short text, few edits can change every k-mer. Texts of up to ``SHORT`` words instead get a key for each way to leave
+out as many words as they may differ in, so that any two near duplicates among them share a key.
+
 Documents that agree on a sketch form a bucket, and each is compared with the bucket's first document. A pair is linked if
 an alignment of its words needs few enough edits. Members unlike the first one may still be like each other, as where many
 documents share a passage. They are dealt into smaller buckets by further sketches, of single words, and compared with the
@@ -17,6 +20,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -28,10 +32,12 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.text import documents, plain_words, stored
 
 K = 5
-SKETCHES = 24
+SKETCHES = 100
 #: Sketches of single words, of which each smaller bucket takes two more.
 WORD_SKETCHES = 64
 SIMILARITY = 0.8
+#: Texts of up to so many words get keys that survive edits; longer ones would need a thousand keys and more.
+SHORT = 14
 
 #: Words sketched at once in a task; a longer document is sketched by itself.
 WORDS_AT_ONCE = 500_000
@@ -109,10 +115,31 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
             start = stop
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def short_keys(words: np.ndarray, edits: int) -> np.ndarray:
+    """Keys (documents x keys) of texts of one length, given as rows of word numbers: all ways to leave out 0 to ``edits``."""
+    keys = []
+    for left_out in range(edits + 1):
+        kept = np.array(list(combinations(range(words.shape[1]), words.shape[1] - left_out)))
+        key = np.full((len(words), len(kept)), kept.shape[1], np.uint64)
+        for place in kept.T:
+            key = _mixed(key * _MIX + words[:, place].astype(np.uint64) + np.uint64(1))
+        keys.append(key)
+    return np.concatenate(keys, axis=1).view(np.int64)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    def rows(ids: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, found.shape[1])), pa.array(found.ravel())],
+                                          names=["id", "sketch"])
     for ids, words, sizes in _parts(batches):
-        found = order_sketches(words, sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, SKETCHES)), pa.array(found.ravel())], names=["id", "sketch"])
+        starts = np.cumsum(sizes) - sizes
+        for n in np.unique(sizes[sizes <= SHORT]):
+            same = sizes == n
+            yield rows(ids[same], short_keys(words[starts[same][:, None] + np.arange(n)], most_edits(int(n), similarity)))
+        # Short texts also need sketches if a near duplicate can be longer than SHORT.
+        long = sizes > similarity * SHORT
+        if long.any():
+            yield rows(ids[long], order_sketches(words[np.repeat(long, sizes)], sizes[long]))
 
 
 def _sketch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +149,11 @@ def _sketch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(offsets, found)], names=["id", "by_word"])
 
 
+def most_edits(n_words: int, similarity: float) -> int:
+    """Edits that two near duplicates may need if the longer one has so many words."""
+    return int((1 - similarity) * n_words + 1e-9)
+
+
 def banded_distance(a: list[int], b: list[int], most: int) -> int:
     """Edit distance between two word lists, or ``most + 1`` if it is larger.
 
@@ -172,7 +204,7 @@ def _align(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.Da
     for batch in batches:
         close = []
         for one, other in zip(batch["one"], batch["other"]):
-            most = int((1 - similarity) * max(len(one), len(other)) + 1e-9)
+            most = most_edits(max(len(one), len(other)), similarity)
             close.append(banded_distance(one.tolist(), other.tolist(), most) <= most)
         yield batch[["a", "b"]].assign(close=np.array(close, bool))
 
@@ -193,7 +225,9 @@ def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> DataFra
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         sized = stored(pairs.join(one.select("a", "n_one"), "a").join(other.select("b", "n_other"), "b")
-                       .where(F.least("n_one", "n_other") >= similarity * F.greatest("n_one", "n_other")).select("a", "b"),
+                       .where(F.least("n_one", "n_other") >= similarity * F.greatest("n_one", "n_other"))
+                       # Texts too short for a single edit are near duplicates of equal texts only, and these are folded.
+                       .where((1 - similarity) * F.greatest("n_one", "n_other") + 1e-9 >= 1).select("a", "b"),
                        "candidates")
         aligned = stored(sized.join(one, "a").join(other, "b").select("a", "b", "one", "other")
                          .mapInPandas(partial(_align, similarity=similarity), "a long, b long, close boolean"), "near-links")
@@ -231,8 +265,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     firsts = stored(usable.join(copies.select("copy", "copy_check", F.col("first_id").alias("id")),
                                 ["copy", "copy_check", "id"], "left_semi").dropDuplicates(["id"]).select("id", "n_words", "words"), "distinct-texts")
 
-    # A text of fewer words than a k-mer is a near duplicate of equal texts only, and these are folded already.
-    sketches = stored(firsts.where(F.col("n_words") >= K).select("id", "words").mapInArrow(_sketch, "id long, sketch long"), "sketches")
+    sketches = stored(firsts.select("id", "words").mapInArrow(partial(_sketch, similarity=similarity), "id long, sketch long"),
+                      "sketches")
     links = _links(sketches, firsts, similarity)
 
     components = connected_components(links)

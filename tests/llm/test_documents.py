@@ -111,6 +111,38 @@ def test_near_duplicates_inside_a_shared_passage(spark):
     assert found >= 38, found
 
 
+@pytest.mark.parametrize(("n_words", "share", "least"), [
+    (5, 0.2, 1), (9, 0.11, 1), (14, 0.14, 1), (100, 0.1, 0.99), (100, 0.15, 0.97), (200, 0.2, 0.85)])
+def test_near_duplicates_with_scattered_edits(spark, n_words, share, least):
+    rng = random.Random(n_words)
+    rows = []
+    for i in range(0, 400, 2):
+        text = sentence(5_000 + i, n_words).split()
+        edited = list(text)
+        for k in rng.sample(range(n_words), int(share * n_words + 1e-9)):
+            edited[k] = f"new{i}x{k}"
+        rows += [(i, " ".join(text)), (i + 1, " ".join(edited))]
+    table = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "id AS version", "text")
+    groups = {r["id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(table).collect()}
+    found = sum(groups[i + 1] == groups[i] for i in range(0, 400, 2)) / 200
+    assert found >= least, found
+
+
+def test_short_texts_share_a_key_after_any_edits():
+    rng = random.Random(9)
+    for n in range(5, near_duplicates.SHORT + 1):
+        text = [rng.randrange(50) for _ in range(n)]
+        edits = near_duplicates.most_edits(n, 0.8)
+        for _ in range(50):
+            other = list(text)
+            for _ in range(edits):
+                k = rng.randrange(len(other))
+                other[k:k + 1] = rng.choice([[], [rng.randrange(50)]])
+            keys = [set(near_duplicates.short_keys(np.array([t], np.uint16), near_duplicates.most_edits(len(t), 0.8))[0])
+                    for t in (text, other)]
+            assert keys[0] & keys[1]
+
+
 def test_banded_distance_is_exact_inside_the_band():
     def distance(a, b):
         above = list(range(len(b) + 1))
