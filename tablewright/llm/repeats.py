@@ -6,8 +6,9 @@ equal anchors, so all copies of a window meet in one group, and anchors that occ
 around each remaining anchor becomes a piece. Equal pieces are folded into one, blocks of pieces are indexed, and the
 matching statistics of the pieces against their block tell which windows occur elsewhere.
 
-An anchor inside a very common passage would gather a large group. Its windows are dealt out further, by nearly all of
-their content, so that a group only holds pieces that differ in a few bytes at their ends.
+An anchor inside a very common passage would gather a large group. Its text is cut into small pieces, and after equal ones
+are folded, each window is dealt out by itself, by all of its content, and counted. So no task has to hold such a group,
+even if every document goes on differently after the passage.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from tablewright.llm.text import documents, stored
 
 LENGTH = 200
 ANCHOR = 64
-#: Occurrences of an anchor from which its windows are dealt out by more of their content.
+#: Occurrences of an anchor from which its windows are counted one by one instead of indexed.
 COMMON = 2_000
-#: A common anchor's windows are dealt out in ranges of this many neighbouring places.
+#: A common anchor's windows are folded in ranges of this many neighbouring places; those of one range overlap.
 RANGE = 17
 #: Bytes that are indexed together. Only the pieces of one group have to share a block.
 BLOCK = 2_000_000
@@ -81,7 +82,10 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text around each anchor. ``group`` says which pieces may share windows, ``piece`` is a digest of both."""
+    """The text around each anchor. ``group`` says which pieces may share windows, ``piece`` is a digest of both.
+
+    Pieces of common anchors have no group.
+    """
     for batch in batches:
         rows = []
         for doc, text, found in zip(batch["row_id"], batch["text"], batch["anchors"]):
@@ -92,19 +96,24 @@ def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     rows.append((doc, first, group, text[first:stop + LENGTH - 1]))
                     continue
                 while first < stop:
-                    # A range holds the windows that begin from step * RANGE to step * RANGE + RANGE - 1 bytes before the
-                    # anchor. All of them contain the bytes from its last begin to its first end.
+                    # Ranges are counted from the anchor, so that copies of a passage are cut at the same places.
                     step = (a["place"] - first) // RANGE
-                    shared = a["place"] - step * RANGE
-                    until = min(stop, shared + 1)
-                    key = hashlib.blake2b(text[shared:shared + LENGTH - RANGE + 1], digest_size=8, salt=bytes([step])).digest()
-                    rows.append((doc, first, group + key, text[first:until + LENGTH - 1]))
+                    until = min(stop, a["place"] - step * RANGE + 1)
+                    rows.append((doc, first, None, text[first:until + LENGTH - 1]))
                     first = until
         pieces = pd.DataFrame(rows, columns=["row_id", "first", "group", "bytes"])
-        pieces["piece"] = [hashlib.blake2b(g + b, digest_size=16).digest() for g, b in zip(pieces["group"], pieces["bytes"])]
+        pieces["piece"] = [hashlib.blake2b((g or b"") + b, digest_size=16).digest() for g, b in zip(pieces["group"], pieces["bytes"])]
         yield pieces
 
 
+def _list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A digest of every window of some pieces, with its place there."""
+    for batch in batches:
+        rows = [(piece, at, hashlib.blake2b(text[at:at + LENGTH], digest_size=16).digest(), n)
+                for piece, text, n in zip(batch["piece"], batch["bytes"], batch["n"]) for at in range(len(text) - LENGTH + 1)]
+        yield pd.DataFrame(rows, columns=["piece", "at", "window", "n"])
+
+
 def _spans(is_repeat: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges covered by the windows that are marked."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], is_repeat.astype(np.int8), [0]])))
@@ -159,8 +168,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     .mapInPandas(_cut_pieces, "row_id long, first long, group binary, bytes binary, piece binary"), "pieces")
 
     distinct = pieces.groupBy("group", "piece").agg(F.any_value("bytes").alias("bytes"), F.count("*").alias("n"))
-    found = (distinct.repartition("group").sortWithinPartitions("group")
+    found = (distinct.where("group IS NOT NULL").repartition("group").sortWithinPartitions("group")
              .mapInPandas(_index_groups, "piece binary, starts array<long>, stops array<long>"))
+    windows = (distinct.where("group IS NULL").select("piece", "bytes", "n")
+               .mapInPandas(_list_windows, "piece binary, at long, window binary, n long"))
+    twice = windows.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
+    # Windows of one piece overlap, so what they cover is one span.
+    common = (windows.join(twice, "window").groupBy("piece")
+              .agg(F.array(F.min("at")).alias("starts"), F.array(F.max("at") + LENGTH).alias("stops")))
+    found = found.unionAll(common)
     inside = (pieces.select("row_id", "first", "piece").join(found, "piece")
               .select("row_id", "first", F.explode(F.arrays_zip("starts", "stops")).alias("span"))
               .select("row_id", (F.col("first") + F.col("span.starts")).alias("start"),

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewright.llm import (decontaminate, host_rules, license_scan, line_runs, near_duplicates, packing, placement,
@@ -206,6 +207,31 @@ def test_repeated_bytes_match_brute_force(docs):
         assert rows[i].kept == bytes(b for b, cut in zip(texts[i], gone[i]) if not cut)
 
 
+def test_a_common_passage_makes_no_large_group(spark):
+    """Every document goes on differently on both sides of the passage."""
+    passage, n = sentence(70, 60)[:220], repeats.COMMON + 50
+    texts = [f"{sentence(20_000 + i, 12)[:20]}{passage}{sentence(40_000 + i, 12)[:20]}".replace("é", "e") for i in range(n)]
+    found = [dict(zip(("anchor", "place", "first", "windows"), map(int, a)), n=n)
+             for a in zip(*repeats.anchors(texts[0].encode()))]
+    batch = pd.DataFrame({"row_id": range(n), "text": [t.encode() for t in texts], "anchors": [found] * n})
+    pieces = next(repeats._cut_pieces(iter([batch])))
+    sizes = pieces.dropna(subset="group").groupby("group")["piece"].nunique()
+    assert sizes.empty or sizes.max() < repeats.COMMON
+
+    places = defaultdict(int)
+    for text in texts:
+        for k in range(len(text.encode()) - repeats.LENGTH + 1):
+            places[text.encode()[k:k + repeats.LENGTH]] += 1
+    rows = by_id(repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for k in range(len(data) - repeats.LENGTH + 1):
+            if places[data[k:k + repeats.LENGTH]] > 1:
+                gone[k:k + repeats.LENGTH] = True
+        assert rows[i].kept == bytes(b for b, cut in zip(data, gone) if not cut)
+
+
 def test_packing_keeps_every_token_without_padding(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
