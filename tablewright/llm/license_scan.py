@@ -3,34 +3,48 @@
 Each pair of neighbouring words in a document votes: where a template has the same pair, the difference of the two
 places (the diagonal) says where the template would begin. An exact copy gives all its votes to one diagonal; a word
 put in or left out moves the rest of a copy to the next one, so neighbouring diagonals are merged. A span counts as the
-template if enough of the template's pairs voted for it.
+template if enough of the template's pairs voted for it, and if the words that tell licenses apart stand there unchanged.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import documents, plain_words
+from tablewright.llm.text import NOT_IN_WORDS, documents, plain_words
 
 #: Phrases that must stand word for word, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Openings of common license notices, by SPDX name. Copies may differ in a few words.
-NOTICES = {
-    "apache-2.0": "licensed under the apache license version 2.0",
+#: Openings of common license notices, by SPDX name; a license may have several. Copies may differ in a few words, but
+#: not in those in brackets, which tell licenses apart.
+NOTICES: dict[str, str | tuple[str, ...]] = {
+    "agpl-3.0": "licensed under the [gnu affero general public] license [version 3]",
+    "apache-2.0": "licensed under the [apache] license [version 2.0]",
     "bsd-3-clause": "redistribution and use in source and binary forms with or without modification are permitted"
                     " provided that the following conditions are met",
-    "cc-by-4.0": "licensed under a creative commons attribution 4.0 international license",
-    "cc-by-nc-4.0": "licensed under cc by nc 4.0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4.0",
-    "gpl-3.0": "licensed under the gnu general public license version 3",
+    "cc-by-4.0": ("licensed under a creative [commons attribution 4.0] international license", "licensed under [cc by 4.0]"),
+    "cc-by-nc-4.0": ("licensed under a creative commons [attribution noncommercial 4.0] international license",
+                     "licensed under [cc by nc 4.0]"),
+    "cc-by-nc-nd-4.0": ("licensed under a creative commons [attribution noncommercial noderivatives 4.0] international license",
+                        "licensed under [cc by nc nd 4.0]"),
+    "cc-by-nc-sa-4.0": ("licensed under a creative commons [attribution noncommercial sharealike 4.0] international license",
+                        "licensed under [cc by nc sa 4.0]"),
+    "cc-by-nd-4.0": ("licensed under a creative commons [attribution noderivatives 4.0] international license",
+                     "licensed under [cc by nd 4.0]"),
+    "cc-by-sa-4.0": ("licensed under a creative commons [attribution sharealike 4.0] international license",
+                     "licensed under [cc by sa 4.0]"),
+    "gpl-2.0": "licensed under the [gnu general public] license [version 2]",
+    "gpl-3.0": "licensed under the [gnu general public] license [version 3]",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is"
            " hereby granted",
-    "lgpl-3.0": "licensed under the gnu lesser general public license version 3",
+    "lgpl-2.1": "licensed under the [gnu lesser general public] license [version 2.1]",
+    "lgpl-3.0": "licensed under the [gnu lesser general public] license [version 3]",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
            " documentation files",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2.0",
+    "mpl-2.0": "this source code form is subject to the terms of the [mozilla public] license [v 2.0]",
 }
 
 #: Share of a notice's word pairs that must vote for a span.
@@ -39,20 +53,35 @@ MIN_VOTES = 0.8
 MAX_SHIFT = 2
 
 
-def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+def _fixed_pairs(text: str) -> list[int]:
+    """Places of the word pairs that lie inside brackets."""
+    fixed, at = [], 0
+    for k, part in enumerate(re.split(r"[\[\]]", text)):
+        n = len([word for word in re.split(NOT_IN_WORDS, part.lower()) if word])
+        fixed += range(at, at + n - 1) if k % 2 else []
+        at += n
+    return fixed
+
+
+def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str | tuple[str, ...]]) -> DataFrame:
     """One row per word pair of each template; a few hundred rows, set by the two tables above."""
-    def entry(label: str, text: str, exact: bool):
-        return F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(exact).alias("exact"))
-    entries = [entry(*x, True) for x in phrases.items()] + [entry(*x, False) for x in notices.items()]
+    def entry(label: str, text: str, exact: bool, form: int = 0):
+        fixed = F.array(*map(F.lit, _fixed_pairs(text))).cast("array<int>")
+        return F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(exact).alias("exact"),
+                        F.lit(form).alias("form"), fixed.alias("fixed"))
+    entries = [entry(*x, True) for x in phrases.items()]
+    for label, forms in notices.items():
+        entries += [entry(label, text, False, k) for k, text in enumerate([forms] if isinstance(forms, str) else forms)]
     words = (spark.range(1).select(F.inline(F.array(*entries)))
-             .select("label", "exact", plain_words(F.col("text")).alias("words")))
+             .select("label", "exact", "form", "fixed", plain_words(F.col("text")).alias("words")))
     return (words.select("*", F.posexplode("words").alias("place", "word"))
             .where(F.col("place") < F.size("words") - 1)
-            .select("label", "exact", "place", (F.size("words") - 1).alias("pairs"),
+            .select("label", "exact", "form", "fixed", "place", (F.size("words") - 1).alias("pairs"),
                     F.xxhash64("word", F.get("words", F.col("place") + 1)).alias("template_pair")))
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
+                  notices: dict[str, str | tuple[str, ...]] = NOTICES) -> DataFrame:
     """Per document (id, version) its words and the spans of phrases and notices.
 
     ``docs`` has the columns id, version and text. ``spans`` is an array of (start, label, exact, share), where ``start``
@@ -65,19 +94,21 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
              .select("id", "version", F.size("words").alias("n_words"), "at",
                      F.xxhash64("word", F.get("words", F.col("at") + 1)).alias("pair")))
     votes = (pairs.join(templates, pairs["pair"] == templates["template_pair"], "left")
-             .groupBy("id", "version", "n_words", "label", "exact", "pairs",
+             .groupBy("id", "version", "n_words", "label", "exact", "form", "fixed", "pairs",
                       (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.when(F.first("label").isNotNull(), F.collect_set("place")).alias("places")))
     # Phrases must have all their votes on one diagonal; notices may spread over neighbouring ones.
-    in_order = Window.partitionBy("id", "version", "label").orderBy("diagonal")
+    in_order = Window.partitionBy("id", "version", "label", "exact", "form").orderBy("diagonal")
     apart = F.coalesce(F.col("exact"), F.lit(True)) | (
         F.col("diagonal") - F.lag("diagonal").over(in_order) > MAX_SHIFT)
     merged = (votes.withColumn("copy", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
-              .groupBy("id", "version", "n_words", "label", "exact", "pairs", "copy")
+              .groupBy("id", "version", "n_words", "label", "exact", "form", "fixed", "pairs", "copy")
               .agg(F.min("diagonal").alias("start"),
-                   F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes")))
+                   F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+              .withColumn("votes", F.size("places")))
     share = F.col("votes") / F.col("pairs")
-    verified = F.when(F.col("exact"), share == 1).otherwise(share >= MIN_VOTES)
+    verified = F.when(F.col("exact"), share == 1).otherwise(
+        (share >= MIN_VOTES) & (F.size(F.array_except("fixed", "places")) == 0))
     span = F.when(verified, F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "exact", share.alias("share")))
     return merged.groupBy("id", "version").agg(F.max("n_words").cast("long").alias("n_words"),
                                                F.sort_array(F.collect_list(span)).alias("spans"))

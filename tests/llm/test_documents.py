@@ -191,6 +191,19 @@ def test_license_phrases_and_notices(docs):
     assert "cc-by-nc-4.0" in {s.label for s in rows[20].spans}
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    gnu, cc = "licensed under the GNU {}General Public License, version {}.", "licensed under a Creative Commons {} 4.0 International License"
+    notices = {gnu.format("", 2): "gpl-2.0", gnu.format("", 3): "gpl-3.0", gnu.format("Lesser ", 3): "lgpl-3.0",
+               gnu.format("Lesser ", 2.1): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3.0",
+               cc.format("Attribution"): "cc-by-4.0", cc.format("Attribution-NonCommercial"): "cc-by-nc-4.0",
+               cc.format("Attribution-ShareAlike"): "cc-by-sa-4.0", cc.format("Attribution-NoDerivatives"): "cc-by-nd-4.0",
+               "licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0", "licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
+               "licenced under the GNU General Public License, version 3": "gpl-3.0"}
+    table = spark.createDataFrame([(i, i, f"This text is {x}") for i, x in enumerate(notices)], "id long, version long, text string")
+    rows = {r["id"]: {s.label for s in r.spans if not s.exact} for r in license_scan.scan_licenses(table).collect()}
+    assert [rows[i] for i in range(len(notices))] == [{label} for label in notices.values()]
+
+
 def test_repeated_bytes_match_brute_force(docs):
     texts = [(text or "").encode() for text in made_up_texts()]
     texts.append(texts[4])
