@@ -14,26 +14,31 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import chain
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import in_parts
+from tablewright.llm.batches import in_parts, text_buffer
 from tablewright.llm.text import documents, stored
 
-#: Words whose tokens a task remembers, at most.
+#: Words whose tokens a worker remembers, at most: about 150 MB.
 REMEMBERED = 500_000
-#: Neither tokenizer has a token that crosses such a space from the left.
-_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
-_B_IDS = np.int64(1 << 32)
+#: Bytes of text aligned at once. Each takes up to a hundred bytes of memory.
+TEXT_AT_ONCE = 4_000_000
+#: Words that are tokenized in one piece.
+WORDS_AT_ONCE = 200
+#: Linked tokens are kept as one number: a_id << ID_BITS | b_id.
+ID_BITS = 20
 
-ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<long>")
+# Bytes that can neither end nor begin white space in UTF-8.
+_ENDS_WORD = ~np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_BEGINS_WORD = ~np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
+
+ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<int>")
 
 
 def byte_level_tokens(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
@@ -46,7 +51,7 @@ def byte_level_tokens(path: str) -> tuple[Callable[[list[str]], list[list[int]]]
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(plain)))}
     spelled = {i: bytes(byte_of[c] for c in token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
                if set(token) <= byte_of.keys()}
-    return (lambda words: [e.ids for e in tokenizer.encode_batch([f" {w}" for w in words], add_special_tokens=False)]), spelled
+    return (lambda words: [e.ids for e in tokenizer.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]), spelled
 
 
 def piece_tokens(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
@@ -59,41 +64,79 @@ def piece_tokens(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dic
     return partial(model.encode, num_threads=1), spelled
 
 
-class WordTokens(dict):
-    """Numbers words by first use, and keeps the tokens of each: ids and lengths in bytes, laid end to end.
-
-    A word whose tokens don't spell it has none and is marked as lost.
-    """
+class Tokens:
+    """One tokenizer's tokens of numbered words: ids and lengths in bytes. Words that their tokens don't spell are lost."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], spelled: dict[int, bytes]):
-        super().__init__()
-        self.encode, self.spelled = encode, spelled
-        self.new: list[str] = []
-        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.counts, self.lost = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.encode, self.spelled = encode, [spelled.get(i, b"") for i in range(max(spelled, default=0) + 1)]
         self.length_of = np.zeros(max(spelled, default=0) + 1, np.int32)
         self.length_of[list(spelled)] = [len(b) for b in spelled.values()]
+        self.clear()
+
+    def clear(self) -> None:
+        self.ids, self.starts, self.counts, self.lost = (np.zeros(0, t) for t in (np.int32, np.int64, np.int64, bool))
+
+    def add(self, words: list[str]) -> None:
+        """Number further words. Those without white space at their ends are tokenized many at a time."""
+        together = [k for k, word in enumerate(words) if word == word.strip()]
+        alone = sorted(set(range(len(words))).difference(together))
+        groups = [together[k:k + WORDS_AT_ONCE] for k in range(0, len(together), WORDS_AT_ONCE)] + [[k] for k in alone]
+        starts, counts, lost = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        pools, size = [self.ids], len(self.ids)
+        while groups:
+            again = []
+            for group, ids in zip(groups, self.encode([" ".join([words[k] for k in group]) for group in groups])):
+                spelled = [f" {words[k]}".encode() for k in group]
+                if b"".join(map(self.spelled.__getitem__, ids)) == b"".join(spelled):
+                    ids = np.array(ids, np.int32)
+                    last = np.searchsorted(np.cumsum(self.length_of[ids]), np.cumsum([len(word) for word in spelled])) + 1
+                    counts[group] = np.diff(last, prepend=0)
+                    starts[group] = size + last - counts[group]
+                    pools.append(ids)
+                    size += len(ids)
+                elif len(group) > 1:
+                    again += [[k] for k in group]
+                else:
+                    lost[group] = True
+            groups = again
+        self.ids = np.concatenate(pools)
+        self.starts, self.counts = np.append(self.starts, starts), np.append(self.counts, counts)
+        self.lost = np.append(self.lost, lost)
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and byte ends of the tokens of words that follow each other."""
+        counts = self.counts[words]
+        places = np.repeat(self.starts[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        ids = self.ids[places]
+        return ids, np.cumsum(self.length_of[ids], dtype=np.int64)
+
+
+class WordNumbers(dict):
+    """Numbers words by first use."""
 
     def __missing__(self, word: str) -> int:
-        self.new.append(word)
         self[word] = number = len(self)
         return number
 
-    def encode_new(self) -> None:
-        found = self.encode(self.new) if self.new else []
-        lost = [b"".join([self.spelled.get(i, b"") for i in ids]) != f" {word}".encode() for word, ids in zip(self.new, found)]
-        found = [[] if gone else ids for ids, gone in zip(found, lost)]
-        ids = np.array([i for own in found for i in own], np.int32)
-        self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, self.length_of[ids])
-        self.counts = np.append(self.counts, np.array([len(own) for own in found], np.int64))
-        self.lost = np.append(self.lost, np.array(lost, bool))
-        self.new = []
 
-    def tokens(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and byte ends of the tokens of numbered words that follow each other."""
-        starts, counts = np.cumsum(self.counts) - self.counts, self.counts[words]
-        places = np.repeat(starts[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.ids[places], np.cumsum(self.lengths[places], dtype=np.int64)
+@lru_cache(maxsize=1)
+def _remembered(a_path: str, b_path: str) -> tuple[WordNumbers, list[Tokens]]:
+    """What a worker keeps from task to task."""
+    return WordNumbers(), [Tokens(*byte_level_tokens(a_path)), Tokens(*piece_tokens(b_path))]
+
+
+def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut at single spaces between words, which no token of either kind crosses, and the text of each word."""
+    data, offsets = text_buffer(texts)
+    cut = np.zeros(len(data), bool)
+    cut[1:-1] = (data[1:-1] == 32) & _ENDS_WORD[data[:-2]] & _BEGINS_WORD[data[2:]]
+    filled = offsets[:-1] < offsets[1:]
+    cut[offsets[:-1][filled]] = cut[offsets[1:][filled] - 1] = False
+    starts = np.sort(np.append(np.flatnonzero(cut) + 1, offsets[:-1][filled]))
+    letters = data[~cut]
+    edges = np.append(starts - np.cumsum(cut)[starts], len(letters)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(letters)).dictionary_encode()
+    return words, np.searchsorted(offsets, starts, side="right") - 1
 
 
 def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
@@ -116,69 +159,70 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
             todo = todo[(cut[todo] < 0) & ((middle[todo] + step < high[todo]) | (middle[todo] - step > low[todo]))]
         found = cut >= 0
         cuts.append(cut[found])
-        low, high = np.concatenate([low[found], cut[found] + 1]), np.concatenate([cut[found], high[found]])
+        # Both halves, in rising order, so that the next look-ups go through memory in order.
+        low = np.stack([low[found], cut[found] + 1], axis=1).ravel()
+        high = np.stack([cut[found], high[found]], axis=1).ravel()
     return np.sort(np.concatenate(cuts)) if cuts else np.zeros(0, np.int64)
 
 
-def _spelled_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_last: np.ndarray
-                    ) -> tuple[np.ndarray, np.ndarray]:
-    """All groups as text (``a,a|b;a|b,b;``), and where each of them ends there."""
+def _spelled_ids(n_ids: int) -> np.ndarray:
+    """Each id as text with a mark behind it (``,``, ``|`` or ``;``), in the eight bytes of a number."""
+    return np.array([[int.from_bytes(f"{k}{mark}".encode(), "little") for k in range(n_ids)] for mark in ",|;"], np.uint64)
+
+
+def _spelled_groups(sides: list[tuple[np.ndarray, np.ndarray]], spelled_ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as text (``a,a|b;a|b,b;``), and where each of them ends there; sides are ids and groups' last tokens."""
+    (a_ids, a_last), (b_ids, b_last) = sides
     n_a, n_b = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+    text = np.empty(len(a_ids) + len(b_ids), np.uint64)
     a_place = np.arange(len(a_ids)) + np.repeat(np.cumsum(n_b) - n_b, n_a)
     b_place = np.arange(len(b_ids)) + np.repeat(np.cumsum(n_a), n_b)
-    ids, mark = np.empty(len(a_ids) + len(b_ids), np.int64), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
-    ids[a_place], ids[b_place] = a_ids, b_ids
-    mark[a_place[a_last]], mark[b_place[b_last]] = ord("|"), ord(";")
-    width = len(str(ids.max(initial=0)))
-    text, used = np.empty((len(ids), width + 1), np.uint8), np.ones((len(ids), width + 1), bool)
-    for k in range(width):
-        power = 10 ** (width - 1 - k)
-        text[:, k] = ids // power % 10 + ord("0")
-        used[:, k] = (ids >= power) | (power == 1)
-    text[:, width] = mark
-    return text[used], np.cumsum(used.sum(1))[b_place[b_last]]
+    text[a_place], text[b_place] = spelled_ids[0, a_ids], spelled_ids[0, b_ids]
+    text[a_place[a_last]], text[b_place[b_last]] = spelled_ids[1, a_ids[a_last]], spelled_ids[2, b_ids[b_last]]
+    used = sum((text >> np.uint64(8 * k) & np.uint64(255) > 0).astype(np.int64) for k in range(8))
+    return text.tobytes().translate(None, b"\0"), np.cumsum(used)[b_place[b_last]]
 
 
 def _align(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
-    sides = [WordTokens(*byte_level_tokens(a_path)), WordTokens(*piece_tokens(b_path))]
-    for batch in in_parts(batches):
-        texts = batch.column("text").to_pylist()
-        if len(sides[0]) > REMEMBERED:
-            sides = [WordTokens(side.encode, side.spelled) for side in sides]
-        split = [_BETWEEN_WORDS.split(text) if text else [] for text in texts]
-        sizes = np.array([len(words) for words in split], np.int64)
-        all_words = list(chain.from_iterable(split))
-        numbers = [np.fromiter(map(side.__getitem__, all_words), np.int64, len(all_words)) for side in sides]
+    numbers, sides = _remembered(a_path, b_path)
+    spelled_ids = _spelled_ids(max(len(side.length_of) for side in sides))
+    for batch in in_parts(batches, most_bytes=TEXT_AT_ONCE):
+        if len(numbers) > REMEMBERED:
+            for known in (numbers, *sides):
+                known.clear()
+        column = batch.column("text")
+        words, text = words_of(column)
+        distinct, n_known = words.dictionary.to_pylist(), len(numbers)
+        number = np.fromiter(map(numbers.__getitem__, distinct), np.int64, len(distinct))
+        new = [word for word, n in zip(distinct, number) if n >= n_known]
         for side in sides:
-            side.encode_new()
-        doc = np.repeat(np.arange(len(texts)), sizes)
-        lost = np.zeros(len(texts), bool)
-        lost[doc[sides[0].lost[numbers[0]] | sides[1].lost[numbers[1]]]] = True
-        (a_ids, a_ends), (b_ids, b_ends) = (side.tokens(words[~lost[doc]]) for side, words in zip(sides, numbers))
+            side.add(new)
+        number = number[words.indices.to_numpy()]
+        lost = np.zeros(len(batch), bool)
+        lost[text[sides[0].lost[number] | sides[1].lost[number]]] = True
+        (a_ids, a_ends), (b_ids, b_ends) = (side.of(number[~lost[text]]) for side in sides)
 
         a_last = shared_cuts(a_ends, b_ends)
         b_last = np.searchsorted(b_ends, a_ends[a_last])
-        length = np.array([0 if gone or not text else len(text.encode()) + 1 for text, gone in zip(texts, lost)], np.int64)
-        ends = np.cumsum(length)
+        length = np.diff(text_buffer(column)[1])
+        ends = np.cumsum(np.where(lost | (length == 0), 0, length + 1))
         # Up to which token and group each document goes.
         n_a, n_b = np.searchsorted(a_ends, ends, side="right"), np.searchsorted(b_ends, ends, side="right")
         n_groups = np.searchsorted(a_ends[a_last], ends, side="right")
-        spelled, group_end = _spelled_groups(a_ids, b_ids, a_last, b_last)
+        spelled, group_end = _spelled_groups([(a_ids, a_last), (b_ids, b_last)], spelled_ids)
         stops = np.append(0, group_end)[n_groups]
         digests = [hashlib.sha256(spelled[start:stop - 1]).hexdigest() if stop > start else ""
                    for start, stop in zip(np.append(0, stops[:-1]), stops)]
 
-        pair = a_ids[a_last] * _B_IDS + b_ids[b_last]
-        own = np.repeat(np.arange(len(texts)), np.diff(n_groups, prepend=0))
-        in_order = np.lexsort((pair, own))
-        pair, own = pair[in_order], own[in_order]
-        first = np.flatnonzero(np.append(True, (np.diff(pair) != 0) | (np.diff(own) != 0))[:len(pair)])
-        offsets = pa.array(np.searchsorted(own[first], np.arange(len(texts) + 1)).astype(np.int32))
-        times = np.diff(first, append=len(pair))
+        # The distinct pairs of each document, and how often each stands there.
+        own = np.repeat(np.arange(len(batch)), np.diff(n_groups, prepend=0))
+        linked = np.sort(own << 2 * ID_BITS | a_ids[a_last].astype(np.int64) << ID_BITS | b_ids[b_last])
+        first = np.flatnonzero(np.diff(linked, prepend=-1))
+        offsets = pa.array(np.searchsorted(linked[first], np.arange(len(batch) + 1) << 2 * ID_BITS).astype(np.int32))
+        pairs, times = linked[first] & (1 << 2 * ID_BITS) - 1, np.diff(first, append=len(linked))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(np.diff(n, prepend=0).astype(np.int64)) for n in (n_a, n_b, n_groups)),
-             pa.array(digests, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(pair[first])),
-             pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))],
+            [batch.column("doc_id"), *(pa.array(np.diff(n, prepend=0)) for n in (n_a, n_b, n_groups)), pa.array(digests, pa.string()),
+             pa.ListArray.from_arrays(offsets, pa.array(pairs)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))],
             names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
 
 
@@ -186,7 +230,7 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Per row of (doc_id, text): tokens of each side, groups, and the distinct linked pairs with their number of links.
 
     ``a_path`` is a byte-level BPE file and ``b_path`` a sentence-piece model; both get the text after a space. A pair is
-    ``a_id << 32 | b_id``. ``groups_sha256`` digests the groups' ids. A text that is null or empty, or that either
+    ``a_id << 20 | b_id``. ``groups_sha256`` digests the groups' ids. A text that is null or empty, or that either
     side's tokens don't spell, has no tokens and an empty digest. Repeated rows are repeated.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_align, a_path=a_path, b_path=b_path), ALIGNED)
@@ -199,7 +243,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def _score(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    b_id = pairs % _B_IDS
+    b_id = pairs & (1 << ID_BITS) - 1
     highest = np.zeros(b_id.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, b_id, counts)
     is_best = counts == highest[b_id]
