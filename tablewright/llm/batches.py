@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that an operator works on at once in a task; a longer text is worked on by itself.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 2_000_000
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import in_parts, text_buffer
 from tablewright.llm.text import documents, stored
 
-#: Words whose tokens a worker remembers, at most: about 150 MB.
-REMEMBERED = 500_000
+#: Words whose tokens a worker remembers, at most: about 60 MB.
+REMEMBERED = 200_000
 #: Bytes of text aligned at once. Each takes up to a hundred bytes of memory.
-TEXT_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 1_000_000
 #: Words that are tokenized in one piece.
 WORDS_AT_ONCE = 200
 #: Linked tokens are kept as one number: a_id << ID_BITS | b_id.
