@@ -18,13 +18,15 @@ them in one set-based load that leaves the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.incremental import (delete_insert_batches, high_water_batches, high_water_mark,
                                                incremental, merge_batches, newer_than)
-from tablewright.operators.materialize import Layout, store_table
+from tablewright.operators.materialize import Layout, cluster_by_partition, store_table
 from tablewright.operators.schema import add_columns
 from tablewright.operators.snapshots import latest_per_key
 from tablewright.plans.shop import ORDER_STATUSES, read_source
@@ -54,6 +56,15 @@ def batch_ids(feed: DataFrame) -> list[int]:
     return [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
 
 
+def by_batch(feed: DataFrame) -> Callable[[int], DataFrame]:
+    """Deal a feed out by batch, in one pass, and return a function that reads one batch and nothing else."""
+    spark = feed.sparkSession
+    folder = job_folder(spark, "feed_by_batch")
+    cluster_by_partition(feed, ["batch_id"]).write.partitionBy("batch_id").parquet(folder)
+    dealt = spark.read.schema(feed.schema).parquet(folder).select(*feed.columns)
+    return lambda number: dealt.filter(F.col("batch_id") == number)
+
+
 def newest_per_order(batch: DataFrame) -> DataFrame:
     """One row per order: the greatest ``updated_at``, ties to the greater ``update_id``.
 
@@ -180,10 +191,10 @@ def high_water_appends(spark: SparkSession, data_dir: str, table: str, one_by_on
     feed = read_feed(spark, data_dir).select(*HIGH_WATER_COLUMNS)
     store_table(feed.limit(0), table)
     if one_by_one:
+        batch = by_batch(feed)
         for b in batch_ids(feed):
             mark = high_water_mark(spark.table(table), "updated_at")
-            batch = newer_than(feed.filter(F.col("batch_id") == b), mark, "updated_at")
-            incremental(batch, table, strategy="append", stage_batch=False)
+            incremental(newer_than(batch(b), mark, "updated_at"), table, strategy="append", stage_batch=False)
     else:
         mark = high_water_mark(spark.table(table), "updated_at")
         incremental(high_water_batches(feed, "updated_at", "batch_id", mark), table, strategy="append",

@@ -12,7 +12,7 @@ from tablewright.operators.incremental import high_water_mark, incremental, newe
 from tablewright.operators.materialize import Layout
 from tablewright.operators.snapshots import latest_per_key
 from tablewright.plans.materializations import with_pay_month
-from tablewright.plans.order_feed import read_feed
+from tablewright.plans.order_feed import by_batch, read_feed
 from tablewright.plans.shop import read_source
 from tablewright.session import job_database
 
@@ -47,8 +47,9 @@ def refreshed_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_feed(spark, data_dir).select(*FEED_COLUMNS)
     table = f"{job_database(spark, 'feed_full_refresh')}.feed_rows"
-    for batch in range(1, 101):
-        incremental(feed.filter(F.col("batch_id") == batch), table, strategy="append", stage_batch=False)
+    batch = by_batch(feed.filter(F.col("batch_id") <= 100))
+    for number in range(1, 101):
+        incremental(batch(number), table, strategy="append", stage_batch=False)
     incremental(feed.filter(F.col("batch_id") <= 200), table, full_refresh=True)
     return spark.table(table)
 
