@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,10 @@ APART_NAMES = set("""ad ads adv advert adverts advertisement advertising banner
     cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices notification pager
     pagination popup promo promoted promotion recommended related reply replies search share sharing sidebar signup skip
     social sponsor sponsored subscribe subscription toolbar widget contentinfo complementary""".split())
+#: Elements around the article, whose names speak of the whole page.
+NEVER_APART = {"html", "body", "main", "article"}
+#: Beginnings of names that say what an element has, not what it is, as in "has-sidebar".
+ABOUT = {"has", "is", "no", "not", "with", "without"}
 #: Elements inside a line of text; all others end a block.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr""".split())
@@ -41,7 +46,7 @@ ENDS_PARAGRAPH = set("""address article aside blockquote details div dl fieldset
 THRESHOLD = 0.3
 
 _MARKUP = re.compile(rf"""<!--.*?(?:-->|$)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"""
-                     r"""(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|$)|<[!?][^>]*(?:>|$)""", re.S | re.I)
+                     r"""(?P<more>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|$)|<[!?][^>]*(?:>|$)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
@@ -49,54 +54,97 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 @dataclass
 class Block:
-    """Text between two block boundaries, with the elements around it."""
+    """Text between two block boundaries."""
 
-    path: tuple[str, ...]  # element names, each with a number that is its own
+    element: int  # number of the innermost element around it
+    path: int  # number of its root-to-leaf tag path
     text: str
     linked: int
 
 
-def _is_apart(tag: str, attributes: str, inside: list[str]) -> bool:
-    if tag in APART or tag == "header" and not {"article", "main"} & {x.partition("#")[0] for x in inside}:
+class Elements:
+    """The block elements of a page, numbered in the order in which they begin; 0 is the page itself."""
+
+    def __init__(self) -> None:
+        self.parent, self.last_inside, self.path = [0], [0], [0]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.open: list[tuple[int, str]] = [(0, "")]
+        self.n_open: Counter[str] = Counter()
+
+    def begin(self, tag: str) -> None:
+        number, inside = len(self.parent), self.open[-1][0]
+        self.parent.append(inside)
+        self.last_inside.append(number)
+        self.path.append(self.paths.setdefault((self.path[inside], tag), len(self.paths) + 1))
+        self.open.append((number, tag))
+        self.n_open[tag] += 1
+
+    def end(self, depth: int) -> None:
+        """End the open elements from a depth on."""
+        for number, tag in self.open[depth:]:
+            self.last_inside[number] = len(self.parent) - 1
+            self.n_open[tag] -= 1
+        del self.open[depth:]
+
+    def depth_of(self, tags: set[str], until: frozenset[str] = frozenset()) -> int | None:
+        """Depth of the innermost open element with one of the tags, if none of ``until`` is inside it."""
+        if any(self.n_open[tag] for tag in tags):
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth][1] in tags:
+                    return depth
+                if self.open[depth][1] in until:
+                    return None
+        return None
+
+    def around(self, first: int, last: int) -> int:
+        """The innermost element with others inside that holds two elements and all between them."""
+        element = self.parent[first]
+        while element and not element <= first <= last <= self.last_inside[element]:
+            element = self.parent[element]
+        return element
+
+
+def _is_apart(tag: str, attributes: str, elements: Elements) -> bool:
+    if tag in APART or tag == "header" and not (elements.n_open["article"] or elements.n_open["main"]):
         return True
-    if not attributes:
+    if not attributes or tag in NEVER_APART:
         return False
-    names = " ".join(x for found in _NAMES.findall(attributes) for x in found)
-    return bool(APART_NAMES & set(re.split(r"[^a-z]+", names.lower()))) or bool(_HIDDEN.search(attributes))
+    for name in " ".join(x for found in _NAMES.findall(attributes) for x in found).lower().split():
+        parts = re.split(r"[^a-z]+", name.strip("-_0123456789"))
+        if parts[-1] in APART_NAMES and parts[0] not in ABOUT:
+            return True
+    return bool(_HIDDEN.search(attributes))
+
 
+_BLOCKS_INSIDE_P = frozenset("div td article section".split())
+_LISTS = frozenset("ul ol dl table div".split())
 
-def blocks_of(page: str) -> list[Block]:
-    """The text blocks outside elements that stand apart, in page order."""
+
+def blocks_of(page: str) -> tuple[list[Block], Elements]:
+    """The text blocks outside elements that stand apart, in page order, and the page's elements."""
     blocks: list[Block] = []
-    stack: list[str] = []  # open block elements
+    elements = Elements()
     apart: int | None = None  # depth of the outermost element that stands apart
     parts: list[str] = []
-    linked = in_link = at = count = 0
+    linked = in_link = at = 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            blocks.append(Block(tuple(stack), text, linked))
+            element = elements.open[-1][0]
+            blocks.append(Block(element, elements.path[element], text, linked))
         parts.clear()
         linked = 0
 
-    def close(depth: int) -> None:
+    def close(depth: int, ends_block: bool = True) -> None:
         nonlocal apart
-        end_block()
-        del stack[depth:]
+        if ends_block:
+            end_block()
+        elements.end(depth)
         if apart is not None and depth <= apart:
             apart = None
 
-    def open_at(tags: set[str], until: str = "") -> int | None:
-        for depth in range(len(stack) - 1, -1, -1):
-            name = stack[depth].partition("#")[0]
-            if name in tags:
-                return depth
-            if until and name in until.split():
-                return None
-        return None
-
     def text_until(stop: int) -> None:
         nonlocal linked
         if stop > at and apart is None:
@@ -110,41 +158,44 @@ def blocks_of(page: str) -> list[Block]:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (tag not in VOID and not m["end"] and m["more"].strip() and apart is None
-                                  and tag != "a" and _is_apart(tag, m["more"], stack)):
+        if tag in INLINE:
             if tag == "br" and apart is None:
                 parts.append(" ")
             elif tag == "a":
                 in_link = not m["end"]
-            elif m["end"] and (depth := open_at({tag})) is not None:
-                close(depth)  # an inline element that stood apart
+            elif m["end"]:
+                if (depth := elements.depth_of({tag})) is not None:
+                    close(depth, ends_block=False)  # an inline element that stood apart
+            elif tag not in VOID and apart is None and m["more"].strip() and _is_apart(tag, m["more"], elements):
+                apart = len(elements.open)
+                elements.begin(tag)
             continue
         if m["end"]:
-            if (depth := open_at({tag})) is not None:
+            if (depth := elements.depth_of({tag})) is not None:
                 close(depth)
             continue
-        if tag in ENDS_PARAGRAPH and (depth := open_at({"p"}, "div td article section")) is not None:
+        if tag in ENDS_PARAGRAPH and (depth := elements.depth_of({"p"}, _BLOCKS_INSIDE_P)) is not None:
             close(depth)
-        if tag in SIBLINGS and (depth := open_at(SIBLINGS[tag], "ul ol dl table div")) is not None:
+        if tag in SIBLINGS and (depth := elements.depth_of(SIBLINGS[tag], _LISTS)) is not None:
             close(depth)
         end_block()
         if tag in VOID:
             continue
-        if apart is None and _is_apart(tag, m["more"], stack):
-            apart = len(stack)
-        count += 1
-        stack.append(f"{tag}#{count}")
+        if apart is None and _is_apart(tag, m["more"], elements):
+            apart = len(elements.open)
+        elements.begin(tag)
     text_until(len(page))
     end_block()
-    return blocks
+    elements.end(1)
+    elements.last_inside[0] = len(elements.parent) - 1
+    return blocks, elements
 
 
-def _content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
+def _content_paths(blocks: list[Block]) -> set[int]:
     """Tag paths whose smoothed and fused ratios pass the threshold."""
-    size: dict[tuple[str, ...], list[int]] = {}
+    size: dict[int, list[int]] = {}
     for b in blocks:
-        path = tuple(x.partition("#")[0] for x in b.path)
-        total = size.setdefault(path, [0, 0, 0])
+        total = size.setdefault(b.path, [0, 0, 0])
         total[0] += 1
         total[1] += max(0, len(b.text) - 2 * b.linked)
         total[2] += len(_PUNCTUATION.findall(b.text))
@@ -159,16 +210,13 @@ def _content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty if there are none."""
-    blocks = blocks_of(page or "")
+    blocks, elements = blocks_of(page or "")
     content = _content_paths(blocks)
-    chosen = [b.path for b in blocks if tuple(x.partition("#")[0] for x in b.path) in content]
+    chosen = [b.element for b in blocks if b.path in content]
     if not chosen:
         return ""
-    around = chosen[0][:-1]
-    for path in chosen:
-        while path[:len(around)] != around:
-            around = around[:-1]
-    return "\n".join(b.text for b in blocks if b.path[:len(around)] == around)
+    article = elements.around(min(chosen), max(chosen))
+    return "\n".join(b.text for b in blocks if article <= b.element <= elements.last_inside[article])
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
