@@ -65,7 +65,8 @@ class WordIds(dict):
         return ids
 
     def _ids(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,!?;:|" and word[-2].isalnum():
+        # The lower-cased word counts: a dotted capital I ends in a combining dot then, which joins the mark behind it.
+        if len(word) > 1 and word[-1] in ".,!?;:|" and word[-2].lower()[-1].isalnum():
             return self[word[:-1]] + self[word[-1]]
         low = word.lower()
         # Only a capital sigma depends on the letters around it.
