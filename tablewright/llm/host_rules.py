@@ -18,8 +18,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Share of words in repeated three-word windows from which a document is rejected everywhere, in per cent.
 MAX_REPEATED = 50
-#: A host whose shrunk failure rate is above this breaks the rule often.
-HOST_LIMIT = 0.02
+#: A host breaks a rule often if its shrunk failure rate is so many times the mean of all hosts.
+OFTEN = 1.1
 
 #: Soft rules, as conditions that are true where a document fails.
 SOFT_RULES = {
@@ -76,7 +76,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host its document count and, for each soft rule, the failure rate shrunk by the corpus's beta prior."""
+    """Per host its document count and, for each soft rule, the failure rate shrunk by the corpus's beta prior.
+
+    ``<rule>_often`` says whether that rate stands out from the other hosts'. Where all hosts break a rule alike, none does.
+    """
     hosts = measured.groupBy("host").agg(
         F.count("*").alias("n_docs"), *[F.count_if(rule).alias(rule) for rule in SOFT_RULES])
     hosts = stored(hosts, "host-rates")
@@ -86,11 +89,13 @@ def host_rates(measured: DataFrame) -> DataFrame:
     def shrunk(rule: str) -> Column:
         mean, variance = F.col(f"{rule}_mean"), F.col(f"{rule}_variance")
         # Beta(a, b) has variance mean * (1 - mean) / (a + b + 1). Hosts that all agree give a strong prior, not an infinite one.
-        weight = F.least(F.lit(1000.0), F.greatest(F.lit(1.0), F.try_divide(mean * (1 - mean), variance) - 1))
-        weight = F.coalesce(weight, F.lit(1000.0))
-        return ((F.col(rule) + weight * mean) / (F.col("n_docs") + weight)).alias(f"{rule}_rate")
+        spread = F.coalesce(F.try_divide(mean * (1 - mean), variance) - 1, F.lit(1000.0))
+        weight = F.least(F.lit(1000.0), F.greatest(F.lit(1.0), spread))
+        return (F.col(rule) + weight * mean) / (F.col("n_docs") + weight)
 
-    return hosts.join(F.broadcast(moments)).select("host", "n_docs", *[shrunk(rule) for rule in SOFT_RULES])
+    return hosts.join(F.broadcast(moments)).select(
+        "host", "n_docs", *[shrunk(rule).alias(f"{rule}_rate") for rule in SOFT_RULES],
+        *[(shrunk(rule) > OFTEN * F.col(f"{rule}_mean")).alias(f"{rule}_often") for rule in SOFT_RULES])
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def judge(docs: DataFrame) -> DataFrame:
     rates = host_rates(measured).withColumnRenamed("host", "rated_host")
     broken = F.lit(False)
     for rule in SOFT_RULES:
-        broken = broken | (F.col(rule) & (F.col(f"{rule}_rate") > HOST_LIMIT))
+        broken = broken | (F.col(rule) & (F.col(f"{rule}_often")))
     return (measured.join(rates, F.col("host").eqNullSafe(F.col("rated_host")))
             .withColumn("kept", ~F.col("base_failed") & ~broken).drop("rated_host"))
 
