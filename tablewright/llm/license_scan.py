@@ -9,8 +9,9 @@ template if enough of the template's pairs voted for it, and if the words that t
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import NOT_IN_WORDS, documents, plain_words
@@ -18,13 +19,22 @@ from tablewright.llm.text import NOT_IN_WORDS, documents, plain_words
 #: Phrases that must stand word for word, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
+#: The header that GNU licenses ask for in each source file.
+GNU_HEADER = ("under the terms of the [gnu {name} public] license as published by the free software foundation either"
+              " [version {version}] of the license")
+
 #: Openings of common license notices, by SPDX name; a license may have several. Copies may differ in a few words, but
 #: not in those in brackets, which tell licenses apart.
 NOTICES: dict[str, str | tuple[str, ...]] = {
-    "agpl-3.0": "licensed under the [gnu affero general public] license [version 3]",
+    "0bsd": "permission to use copy modify and or distribute this software for any purpose with or without fee is"
+            " hereby granted",
+    "agpl-3.0": ("licensed under the [gnu affero general public] license [version 3]",
+                 GNU_HEADER.format(name="affero general", version="3")),
     "apache-2.0": "licensed under the [apache] license [version 2.0]",
-    "bsd-3-clause": "redistribution and use in source and binary forms with or without modification are permitted"
+    "bsd-2-clause": "redistribution and use in source and binary forms with or without modification are permitted"
                     " provided that the following conditions are met",
+    "bsd-3-clause": "may be used to [endorse or promote products] derived from this software without specific prior written"
+                    " permission",
     "cc-by-4.0": ("licensed under a creative [commons attribution 4.0] international license", "licensed under [cc by 4.0]"),
     "cc-by-nc-4.0": ("licensed under a creative commons [attribution noncommercial 4.0] international license",
                      "licensed under [cc by nc 4.0]"),
@@ -36,17 +46,24 @@ NOTICES: dict[str, str | tuple[str, ...]] = {
                      "licensed under [cc by nd 4.0]"),
     "cc-by-sa-4.0": ("licensed under a creative commons [attribution sharealike 4.0] international license",
                      "licensed under [cc by sa 4.0]"),
-    "gpl-2.0": "licensed under the [gnu general public] license [version 2]",
-    "gpl-3.0": "licensed under the [gnu general public] license [version 3]",
+    "gpl-2.0": ("licensed under the [gnu general public] license [version 2]",
+                 GNU_HEADER.format(name="general", version="2")),
+    "gpl-3.0": ("licensed under the [gnu general public] license [version 3]",
+                 GNU_HEADER.format(name="general", version="3")),
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is"
-           " hereby granted",
-    "lgpl-2.1": "licensed under the [gnu lesser general public] license [version 2.1]",
-    "lgpl-3.0": "licensed under the [gnu lesser general public] license [version 3]",
+           " hereby granted [provided that the above copyright notice] and this permission notice appear in all copies",
+    "lgpl-2.1": ("licensed under the [gnu lesser general public] license [version 2.1]",
+                 GNU_HEADER.format(name="lesser general", version="2.1")),
+    "lgpl-3.0": ("licensed under the [gnu lesser general public] license [version 3]",
+                 GNU_HEADER.format(name="lesser general", version="3")),
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
            " documentation files",
     "mpl-2.0": "this source code form is subject to the terms of the [mozilla public] license [v 2.0]",
 }
 
+#: Notices that open like a longer one; they count only where the longer one isn't found.
+PART_OF = {"0bsd": "isc", "bsd-2-clause": "bsd-3-clause"}
+
 #: Share of a notice's word pairs that must vote for a span.
 MIN_VOTES = 0.8
 #: Diagonals at most this far apart belong to one copy.
@@ -110,8 +127,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     verified = F.when(F.col("exact"), share == 1).otherwise(
         (share >= MIN_VOTES) & (F.size(F.array_except("fixed", "places")) == 0))
     span = F.when(verified, F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "exact", share.alias("share")))
-    return merged.groupBy("id", "version").agg(F.max("n_words").cast("long").alias("n_words"),
-                                               F.sort_array(F.collect_list(span)).alias("spans"))
+    found = merged.groupBy("id", "version").agg(F.max("n_words").cast("long").alias("n_words"),
+                                                F.sort_array(F.collect_list(span)).alias("spans"))
+    labels = F.transform("spans", lambda s: s["label"])
+
+    def stands(s: Column) -> Column:
+        """Whether a span's notice isn't just the opening of a longer one that was found."""
+        return reduce(lambda held, pair: held & ~((s["label"] == pair[0]) & F.array_contains(labels, pair[1])),
+                      PART_OF.items(), F.lit(True))
+    return found.withColumn("spans", F.filter("spans", stands))
 
 
 def documents_view(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from tablewright.llm import (decontaminate, host_rules, license_scan, line_runs,
                              repeats, severity)
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+       " conditions are met:")
+FREE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 LINE = "This line of more than forty characters stands in many documents."
 
 
@@ -31,7 +34,7 @@ def made_up_texts() -> list[str | None]:
             "a b c " * 60, "x" * 700, "ÉÀ é É " * 30, "### $$$ | " * 40 + sentence(3, 60),
             *(f"{sentence(10 + i, 70)}\n  {LINE}\t\n{sentence(30 + i, 5)}" for i in range(6)),
             f"{LINE.upper()}\n{LINE}\n", sentence(4, 80) + " Licensed under CC BY-NC 4.0. All rights reserved",
-            "cc by cc by GNU general public license", sentence(5, 60) + " " + " ".join(long.split()[20:45])]
+            "BİRİNCİ. İ, Iİ! ΟΔΟΣ. naïve; İİ:", "cc by cc by GNU general public license", sentence(5, 60) + " " + " ".join(long.split()[20:45])]
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,18 @@ def test_rules_match_plain_counts(docs):
     assert kept.where("doc_id = 4").count() == 2
 
 
+def test_soft_rules_are_judged_by_host(spark):
+    """One host breaks the rule on symbols in every third document, nine others in one of fifty."""
+    rows = []
+    for host in range(10):
+        for i in range(50):
+            breaks = i % 3 == 0 if host == 0 else i == 0
+            rows.append((100 * host + i, f"h{host}", sentence(100 * host + i, 80) + (" #$%" * 20 if breaks else "")))
+    table = spark.createDataFrame(rows, "id long, host string, text string").selectExpr("*", "id AS version")
+    verdicts = {r["id"]: r["kept"] for r in host_rules.judge(table).collect()}
+    assert {i for i, kept in verdicts.items() if not kept} == set(range(0, 50, 3))
+
+
 def test_common_lines_stay_in_the_largest_document_only(docs):
     texts = made_up_texts()
     result = by_id(line_runs.drop_repeated_lines(docs))
@@ -198,6 +213,11 @@ def test_notices_of_related_licenses_are_told_apart(spark):
                cc.format("Attribution"): "cc-by-4.0", cc.format("Attribution-NonCommercial"): "cc-by-nc-4.0",
                cc.format("Attribution-ShareAlike"): "cc-by-sa-4.0", cc.format("Attribution-NoDerivatives"): "cc-by-nd-4.0",
                "licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0", "licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
+               "free software: you can redistribute it under the terms of the GNU General Public License as published by the Free"
+               " Software Foundation, either version 3 of the License, or any later version": "gpl-3.0",
+               BSD: "bsd-2-clause", f"{BSD} Its name may not be used, nor may be used to endorse or promote products derived from this"
+               " software without specific prior written permission": "bsd-3-clause",
+               FREE: "0bsd", f"{FREE}, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
                "licenced under the GNU General Public License, version 3": "gpl-3.0"}
     table = spark.createDataFrame([(i, i, f"This text is {x}") for i, x in enumerate(notices)], "id long, version long, text string")
     rows = {r["id"]: {s.label for s in r.spans if not s.exact} for r in license_scan.scan_licenses(table).collect()}
