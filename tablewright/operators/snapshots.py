@@ -26,6 +26,9 @@ nothing. Two strategies decide what counts as a change:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Generator
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -34,7 +37,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ntz, surrogate_key, timestamp_text
 from tablewright.operators.incremental import insert_overwrite
-from tablewright.operators.materialize import Layout, quote, relation_kind, store_table, table_columns
+from tablewright.operators.materialize import Layout, drop_relation, quote, relation_kind, staged, store_table, table_columns
 
 SCD_COLUMNS = ("scd_id", "scd_updated_at", "scd_valid_from", "scd_valid_to")
 
@@ -336,3 +339,29 @@ def state_as_of(changes: DataFrame, key: str, received_at: str, moment: dt.datet
         latest = latest.filter(F.col(op) != F.lit(delete_value))
     return latest
 
+
+def states_as_of(changes: DataFrame, key: str, received_at: str, moments: list[dt.datetime], order: list[str], near: str,
+                 op: str | None = None, delete_value: str = "delete") -> Generator[DataFrame]:
+    """What ``state_as_of`` gives at each of several rising moments, while each log row is read only once.
+
+    The log is dealt out by the first moment that knows of a row. The state is carried from moment to moment and only
+    meets what arrived since. A state can be read until the next one is asked for. Working tables get names next to
+    table ``near`` and are dropped at the end.
+    """
+    spark, arrived = changes.sparkSession, f"{near}__tw_arrived_{uuid.uuid4().hex[:10]}"
+    run = F.size(F.filter(F.array(*[ntz(m) for m in moments]), lambda m: m < F.col(received_at)))
+    known = changes.where(F.col(received_at) <= ntz(moments[-1])).withColumn("tw_run", run)
+    dealt = store_table(latest_per_key(known, [key, "tw_run"], order), arrived, Layout(partition_by=("tw_run",)))
+    held, state = ExitStack(), None
+    try:
+        for number in range(len(moments)):
+            new = dealt.where(F.col("tw_run") == number).select(*changes.columns)
+            following = ExitStack()
+            state = following.enter_context(staged(
+                new if state is None else latest_per_key(state.unionByName(new), key, order), near))
+            held.close()
+            held = following
+            yield state.where(F.col(op) != delete_value) if op else state
+    finally:
+        held.close()
+        drop_relation(spark, arrived)

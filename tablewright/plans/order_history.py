@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.snapshots import check_strategy, snapshot, state_as_of, timestamp_strategy
+from tablewright.operators.snapshots import check_strategy, snapshot, states_as_of, timestamp_strategy
 from tablewright.plans.customer_history import monthly_runs
 from tablewright.plans.order_feed import VERSION_ORDER, read_feed
 from tablewright.session import job_database
@@ -16,17 +16,14 @@ STATE_COLUMNS = ["order_id", "status", "total_cents", "updated_at"]
 OUTPUT_COLUMNS = STATE_COLUMNS + ["scd_id", "scd_valid_from", "scd_valid_to"]
 
 
-def orders_as_of(feed: DataFrame, moment: dt.datetime) -> DataFrame:
-    """Each order's latest loaded version at ``moment`` (greatest updated_at, then update_id)."""
-    return state_as_of(feed.select(*STATE_COLUMNS, "update_id", "loaded_at"), "order_id", "loaded_at", moment,
-                       order=VERSION_ORDER).select(*STATE_COLUMNS)
-
-
 def order_history(spark: SparkSession, data_dir: str, strategy, name: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     table = f"{job_database(spark, name)}.order_history"
-    for c in ORDER_RUNS:
-        snapshot(orders_as_of(feed, c), table, strategy, now=c, check_keys=False)
+    states = states_as_of(feed.select(*STATE_COLUMNS, "update_id", "loaded_at"), "order_id", "loaded_at", ORDER_RUNS,
+                          VERSION_ORDER, table)
+    for c, state in zip(ORDER_RUNS, states):
+        snapshot(state.select(*STATE_COLUMNS), table, strategy, now=c, check_keys=False)
+    states.close()
     return spark.table(table).select(*OUTPUT_COLUMNS)
 
 
