@@ -5,13 +5,14 @@ hash functions, the sketch takes the two k-mers of lowest hash and keeps the ord
 documents then agree on a sketch only if they share k-mers in the same order, so sketches follow edit similarity.
 
 In a short text, few edits can change every k-mer. Texts of up to ``SHORT`` words instead get a key for each way to leave
-out as many words as they may differ in, so that any two near duplicates among them share a key.
+out as many words as they may differ in, so that any two near duplicates among them share a key. Those of up to ``MIDDLE``
+words get sketches of single words, four at a time and in text order as well.
 
 Documents that agree on a sketch form a bucket, and each is compared with the bucket's first document. A pair is linked if
 an alignment of its words needs few enough edits. Members unlike the first one may still be like each other, as where many
-documents share a passage. They are dealt into smaller buckets by further sketches, of single words, and compared with the
-first document there, until no bucket has two members left. Single words tell such documents apart even where scattered
-edits leave no k-mer outside the passage intact. Groups are the connected components of the links. Exact copies are folded
+documents share a passage. What sets such a member apart is what it has and the first document lacks, so it gets further
+keys from just these words and pairs of words. Members that agree on one form a smaller bucket and are compared with the
+first document there, until no new pair meets. Groups are the connected components of the links. Exact copies are folded
 before all this.
 """
 
@@ -33,14 +34,18 @@ from tablewright.llm.text import documents, plain_words, stored
 
 K = 5
 SKETCHES = 100
-#: Sketches of single words, of which each smaller bucket takes two more.
-WORD_SKETCHES = 64
+#: Keys from single words, and as many from pairs of words, for a text that is unlike its bucket's first one.
+FURTHER_KEYS = 8
 SIMILARITY = 0.8
 #: Texts of up to so many words get keys that survive edits; longer ones would need a thousand keys and more.
 SHORT = 14
+#: Texts of up to so many words can lose every run of five words to a few edits, so their sketches take single words.
+MIDDLE = 60
+WORD_SKETCHES = 40
 
 #: Words sketched at once in a task; a longer document is sketched by itself.
 WORDS_AT_ONCE = 500_000
+#: Low bits that hold a k-mer's place while hashes are compared; a longer text takes more.
 PLACE_BITS = 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number whose bits are well spread
@@ -62,42 +67,41 @@ def _labelled(items: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return _mixed(items + occurrence * _MIX)
 
 
-def word_sketches(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each of several hash functions, the word of lowest hash (documents x sketches), from the same input."""
-    starts = np.cumsum(sizes) - sizes
-    labelled = _labelled(_mixed((words.astype(np.uint64) + np.uint64(1)) * _MIX), np.repeat(np.arange(len(sizes)), sizes))
-    lowest = [np.minimum.reduceat((labelled ^ _mixed(np.array([j + 1], np.uint64))) * _MIX, starts)
-              for j in range(WORD_SKETCHES)]
-    return (_mixed(np.stack(lowest, axis=1) * _MIX) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def order_sketches(words: np.ndarray, sizes: np.ndarray, sketches: int = SKETCHES, k: int = K, taken: int = 2) -> np.ndarray:
+    """Sketches (documents x sketches) of documents whose word numbers are laid end to end; no document is empty.
 
-
-def order_sketches(words: np.ndarray, sizes: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
-    """Sketches (documents x sketches) of documents whose word numbers are laid end to end; no document is empty."""
+    Each joins the ``taken`` k-mers of lowest hash, in text order.
+    """
     ends = np.cumsum(sizes)
     doc = np.repeat(np.arange(len(sizes)), sizes)
     left = np.repeat(ends, sizes) - np.arange(len(words))  # words from here to the document's end
-    padded = np.concatenate([words.astype(np.uint64) + np.uint64(1), np.zeros(K, np.uint64)])
+    padded = np.concatenate([words.astype(np.uint64) + np.uint64(1), np.zeros(k, np.uint64)])
     kmers = np.zeros(len(words), np.uint64)
-    for t in range(K):
+    for t in range(k):
         kmers = _mixed(kmers * _MIX + np.where(left > t, padded[t:t + len(words)], 0))
     is_first = np.zeros(len(words), bool)
     is_first[ends - sizes] = True
-    use = (left >= K) | is_first  # a short document is one k-mer
+    use = (left >= k) | is_first  # a document of fewer words is one k-mer
     kmers, doc = kmers[use], doc[use]
     counts = np.bincount(doc, minlength=len(sizes))
     starts = np.cumsum(counts) - counts
 
     labelled = _labelled(kmers, doc)
-    place = (np.arange(len(kmers)) - np.repeat(starts, counts)).astype(np.uint64) & np.uint64((1 << PLACE_BITS) - 1)
-    low_bits, none = np.uint64((1 << PLACE_BITS) - 1), np.uint64(2 ** 64 - 1)
+    place = (np.arange(len(kmers)) - np.repeat(starts, counts)).astype(np.uint64)
+    place_bits = max(PLACE_BITS, int(counts.max()).bit_length())
+    low_bits, none = np.uint64((1 << place_bits) - 1), np.uint64(2 ** 64 - 1)
     out = np.empty((len(sizes), sketches), np.uint64)
     for j in range(sketches):
         value = ((labelled ^ _mixed(np.array([j + 1], np.uint64))) * _MIX) & ~low_bits | place
-        first = starts + (np.minimum.reduceat(value, starts) & low_bits).astype(np.int64)
-        value[first] = none
-        second = np.where(counts > 1, starts + (np.minimum.reduceat(value, starts) & low_bits).astype(np.int64), first)
-        early, late = kmers[np.minimum(first, second)], kmers[np.maximum(first, second)]
-        out[:, j] = _mixed(_mixed(early) * _MIX + late + np.uint64(j))
+        lowest = np.empty((taken, len(sizes)), np.int64)
+        for t in range(taken):
+            at = (np.minimum.reduceat(value, starts) & low_bits).astype(np.int64)
+            lowest[t] = np.where(counts > t, starts + at, lowest[0])
+            value[lowest[t]] = none
+        key = np.full(len(sizes), j, np.uint64)
+        for at in np.sort(lowest, axis=0):
+            key = _mixed(key * _MIX + kmers[at])
+        out[:, j] = key
     return out.view(np.int64)
 
 
@@ -136,19 +140,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         for n in np.unique(sizes[sizes <= SHORT]):
             same = sizes == n
             yield rows(ids[same], short_keys(words[starts[same][:, None] + np.arange(n)], most_edits(int(n), similarity)))
-        # Short texts also need sketches if a near duplicate can be longer than SHORT.
-        long = sizes > similarity * SHORT
+        # A text also needs the next kind of sketch if a near duplicate can be long enough for it.
+        middle = (sizes > similarity * SHORT) & (sizes <= MIDDLE)
+        if middle.any():
+            yield rows(ids[middle], order_sketches(words[np.repeat(middle, sizes)], sizes[middle], WORD_SKETCHES, k=1, taken=4))
+        long = sizes > similarity * MIDDLE
         if long.any():
             yield rows(ids[long], order_sketches(words[np.repeat(long, sizes)], sizes[long]))
 
 
-def _sketch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, words, sizes in _parts(batches):
-        found = pa.array(word_sketches(words, sizes).ravel())
-        offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * WORD_SKETCHES)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(offsets, found)], names=["id", "by_word"])
-
-
 def most_edits(n_words: int, similarity: float) -> int:
     """Edits that two near duplicates may need if the longer one has so many words."""
     return int((1 - similarity) * n_words + 1e-9)
@@ -200,48 +200,67 @@ def banded_distance(a: list[int], b: list[int], most: int) -> int:
     return score if score <= most else most + 1
 
 
-def _align(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+def further_keys(first: np.ndarray, text: np.ndarray, taken: int) -> np.ndarray:
+    """Keys of what ``text`` has and ``first`` lacks, both given as word numbers.
+
+    Each key joins the lowest missing word, or pair of neighbouring words, under ``taken`` hash functions.
+    """
+    seeds = _mixed(np.arange(1, FURTHER_KEYS * taken + 1, dtype=np.uint64) * _MIX)
+    ours, theirs = ((w.astype(np.uint16).astype(np.uint64) + np.uint64(1)) * _MIX for w in (text, first))
+    keys = []
+    for mine, known in ((ours, theirs), (_mixed(ours[:-1]) + ours[1:], _mixed(theirs[:-1]) + theirs[1:])):
+        mine, known = (_labelled(_mixed(x), np.zeros(len(x), np.uint64)) for x in (mine, known))
+        missing = np.setdiff1d(mine, known, assume_unique=True)
+        lowest = np.full(len(seeds), 2 ** 64 - 1, np.uint64)
+        for start in range(0, len(missing), 10_000):
+            hashes = _mixed((missing[start:start + 10_000, None] ^ seeds) * _MIX)
+            lowest = np.minimum(lowest, hashes.min(axis=0))
+        key = np.arange(FURTHER_KEYS, dtype=np.uint64) + np.uint64(FURTHER_KEYS * len(keys))
+        for part in lowest.reshape(taken, FURTHER_KEYS):
+            key = _mixed(key * _MIX + part)
+        keys.append(key)
+    return np.concatenate(keys).view(np.int64)
+
+
+def _align(batches: Iterator[pd.DataFrame], similarity: float, taken: int) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b), whether they are near duplicates, and further keys of ``b`` if not."""
     for batch in batches:
-        close = []
+        close, further = [], []
         for one, other in zip(batch["one"], batch["other"]):
             most = most_edits(max(len(one), len(other)), similarity)
-            close.append(banded_distance(one.tolist(), other.tolist(), most) <= most)
-        yield batch[["a", "b"]].assign(close=np.array(close, bool))
+            alike = abs(len(one) - len(other)) <= most and banded_distance(one.tolist(), other.tolist(), most) <= most
+            close.append(alike)
+            further.append(None if alike else further_keys(one, other, taken))
+        yield batch[["a", "b"]].assign(close=np.array(close, bool), further=pd.Series(further, batch.index, object))
 
 
 def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
     """Verified pairs (a, b) of the texts in ``firsts`` (id, n_words, words) that meet in a bucket of (id, sketch)."""
-    one = firsts.select(F.col("id").alias("a"), F.col("words").alias("one"), F.col("n_words").alias("n_one"))
-    other = firsts.select(F.col("id").alias("b"), F.col("words").alias("other"), F.col("n_words").alias("n_other"))
+    texts = firsts.select("id", "words")
     members = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("bucket"))
-    compared = by_word = None
-    turn = 0
+    compared = None
+    taken = 2
     while True:
-        centres = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-        met = stored(members.join(centres, "bucket").where("a <> b"), "bucket-members")
-        if met.isEmpty():
-            break
-        pairs = met.select("a", "b").distinct()
+        # Buckets grow with the corpus, so their first documents are never broadcast.
+        centres = (members.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
+                   .select("bucket", "a").hint("merge"))
+        pairs = members.join(centres, "bucket").where("a <> b").select("a", "b").distinct()
         if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        sized = stored(pairs.join(one.select("a", "n_one"), "a").join(other.select("b", "n_other"), "b")
-                       .where(F.least("n_one", "n_other") >= similarity * F.greatest("n_one", "n_other"))
-                       # Texts too short for a single edit are near duplicates of equal texts only, and these are folded.
-                       .where((1 - similarity) * F.greatest("n_one", "n_other") + 1e-9 >= 1).select("a", "b"),
-                       "candidates")
-        aligned = stored(sized.join(one, "a").join(other, "b").select("a", "b", "one", "other")
-                         .mapInPandas(partial(_align, similarity=similarity), "a long, b long, close boolean"), "near-links")
+            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
+        pairs = stored(pairs, "candidates")
+        if pairs.isEmpty():
+            break
+        aligned = stored(pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
+                         .mapInPandas(partial(_align, similarity=similarity, taken=taken),
+                                      "a long, b long, close boolean, further array<long>"), "compared")
+        unlike = aligned.where("NOT close")
+        if compared is None:
+            # Only these can meet again.
+            texts = stored(texts.join(unlike.select(F.col("b").alias("id")).distinct(), "id", "left_semi"), "unlike-texts")
         compared = aligned if compared is None else compared.unionAll(aligned)
-        unlike = stored(met.join(compared.where("close"), ["a", "b"], "left_anti").select("b", "bucket"), "unlike-members")
-        if by_word is None:
-            again = firsts.join(unlike.select(F.col("b").alias("id")).distinct(), "id", "left_semi").select("id", "words")
-            by_word = stored(again.mapInArrow(_sketch_words, "id long, by_word array<int>"), "word-sketches")
-
-        def further(step: int):
-            return F.get("by_word", F.pmod(F.xxhash64("bucket", F.lit(step)), F.lit(WORD_SKETCHES)).cast("int"))
-        members = (unlike.join(by_word.withColumnRenamed("id", "b"), "b")
-                   .select("b", F.xxhash64("bucket", further(2 * turn), further(2 * turn + 1)).alias("bucket")))
-        turn += 1
+        members = (unlike.select("a", "b", F.explode("further").alias("key"))
+                   .select("b", F.xxhash64("a", "key").alias("bucket")))
+        taken += 1  # longer keys part documents that are still together by chance
     if compared is None:
         return firsts.sparkSession.createDataFrame([], "a long, b long")
     return compared.where("close").select("a", "b")

@@ -128,7 +128,8 @@ def test_near_duplicates_inside_a_shared_passage(spark):
 
 
 @pytest.mark.parametrize(("n_words", "share", "least"), [
-    (5, 0.2, 1), (9, 0.11, 1), (14, 0.14, 1), (100, 0.1, 0.99), (100, 0.15, 0.97), (200, 0.2, 0.85)])
+    (5, 0.2, 1), (9, 0.11, 1), (14, 0.14, 1), (15, 0.2, 0.95), (20, 0.2, 0.95), (30, 0.2, 0.95), (60, 0.2, 0.9), (70, 0.2, 0.9),
+    (100, 0.1, 0.99), (100, 0.15, 0.97), (100, 0.2, 0.9), (200, 0.2, 0.85)])
 def test_near_duplicates_with_scattered_edits(spark, n_words, share, least):
     rng = random.Random(n_words)
     rows = []
@@ -144,6 +145,27 @@ def test_near_duplicates_with_scattered_edits(spark, n_words, share, least):
     assert found >= least, found
 
 
+def test_near_duplicate_groups_equal_brute_force(spark):
+    """Texts of all lengths, edited again and again, some around a passage that they share: all pairs are aligned as a check."""
+    rng = random.Random(11)
+    passage, texts = sentence(90, 40).split(), []
+    for i in range(60):
+        text = sentence(7_000 + i, rng.choice([3, 8, 16, 30, 80, 150])).split() + (passage if i % 3 == 0 else [])
+        for _ in range(rng.randrange(1, 7)):
+            texts.append(text)
+            text = [w if rng.random() > 0.06 else f"new{rng.randrange(10 ** 6)}" for w in text]
+    group = list(range(len(texts)))
+    for i, one in enumerate(texts):
+        for j in range(i):
+            most = near_duplicates.most_edits(max(len(one), len(texts[j])), 0.8)
+            if group[i] != group[j] and near_duplicates.banded_distance(one, texts[j], most) <= most:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(i, i, " ".join(t)) for i, t in enumerate(texts)], "id long, version long, text string")
+    found = {r["id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_short_texts_share_a_key_after_any_edits():
     rng = random.Random(9)
     for n in range(5, near_duplicates.SHORT + 1):
