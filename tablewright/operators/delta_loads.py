@@ -9,6 +9,9 @@ if no later load holds its key, so one rule serves both ways to load by key:
 A load costs as much as its batch, however large the table. It counts from the moment its partition is registered, which
 is one catalog step: readers see all of a load or nothing. Reading costs an aggregate over the keys, so ``compact``
 stores the current rows as one more load now and then. That load holds all keys, which makes the earlier ones obsolete.
+
+A load can also take keys out without putting rows in their place. ``changes`` tells which rows later loads took out and put
+in, from which totals are kept current without reading the rest (see ``tablewright.operators.running_totals``).
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from tablewright.operators.materialize import quote, relation_kind, table_column
 from tablewright.operators.schema import add_columns, align
 
 LOAD = "tw_load"
+#: True in the rows that only say that their key was taken out.
+GONE = "tw_gone"
+#: In ``changes``: 1 for a row that was put in, -1 for one that was taken out.
+SIGN = "tw_sign"
 #: Loads kept apart; the next one first compacts them.
 MOST_LOADS = 64
 
@@ -48,7 +55,7 @@ class DeltaTable:
         if relation_kind(self.spark, self.name) or relation_kind(self.spark, self.rows):
             raise ValueError(f"{self.name} exists already")
         columns = ", ".join(f"`{c}` {t}" for c, t in first.dtypes)
-        self.spark.sql(f"CREATE TABLE {quote(self.rows)} ({columns}, {LOAD} INT) USING parquet PARTITIONED BY ({LOAD})")
+        self.spark.sql(f"CREATE TABLE {quote(self.rows)} ({columns}, {GONE} BOOLEAN, {LOAD} INT) USING parquet PARTITIONED BY ({LOAD})")
         self._store(first, self._new_folder(), 0)
         self._show()
 
@@ -57,11 +64,13 @@ class DeltaTable:
         parts = self.spark.sql(f"SHOW PARTITIONS {quote(self.rows)}").collect()
         return sorted(int(row[0].partition("=")[2]) for row in parts)
 
-    def load(self, batch: DataFrame, one_row_per_key: bool = True, new_columns: bool = False) -> int:
+    def load(self, batch: DataFrame, one_row_per_key: bool = True, new_columns: bool = False,
+             gone: DataFrame | None = None) -> int:
         """Put a batch in the place of the stored rows with its keys, and return the number of the load.
 
         With ``one_row_per_key`` (a merge), a batch that repeats a key is refused and leaves the table as it was. With
         ``new_columns``, columns that the table lacks are added to it, NULL in stored rows; otherwise they are left out.
+        The stored rows of the keys in ``gone`` are taken out, whether or not the batch has rows for them.
         """
         loads = self.loads()
         if len(loads) > MOST_LOADS:
@@ -71,7 +80,7 @@ class DeltaTable:
         if added:
             add_columns(self.spark, self.rows, batch, added)
             self._show()
-        self._store(batch, self._new_folder(), loads[-1] + 1, one_row_per_key)
+        self._store(batch, self._new_folder(), loads[-1] + 1, one_row_per_key, gone)
         return loads[-1] + 1
 
     def current(self) -> DataFrame:
@@ -79,7 +88,25 @@ class DeltaTable:
         rows = self.spark.table(self.rows)
         last = rows.groupBy(F.col(self.key).alias("tw_key")).agg(F.max(LOAD).alias("tw_last"))
         same = rows[self.key].eqNullSafe(last["tw_key"]) & (rows[LOAD] == last["tw_last"])
-        return rows.join(last, same, "left_semi").drop(LOAD)
+        return rows.join(last, same, "left_semi").where(~F.col(GONE)).drop(LOAD, GONE)
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows that the loads after load ``since`` took out and put in, told apart by ``tw_sign``.
+
+        Only rows of the keys in those loads are compared. A compaction right after ``since`` holds the same rows as ``since``
+        did and takes its place; if more loads were folded together, the changes can't be told any more, which is an error.
+        """
+        first = self.loads()[0]
+        if first > since + 1:
+            raise ValueError(f"{self.name}: the loads after {since} were folded together")
+        since = max(since, first)
+        rows, later = self.spark.table(self.rows), F.col(LOAD) > since
+        keys = rows.where(later).select(F.col(self.key).alias("tw_touched")).distinct()
+        last = (rows.select(self.key, LOAD).join(keys, F.col(self.key).eqNullSafe(F.col("tw_touched")))
+                .groupBy(F.col("tw_touched").alias("tw_key"), later.alias("tw_later")).agg(F.max(LOAD).alias("tw_last")))
+        same = F.col(self.key).eqNullSafe(F.col("tw_key")) & (F.col(LOAD) == F.col("tw_last"))
+        return (rows.join(last, same).where(~F.col(GONE)).withColumn(SIGN, F.when(F.col("tw_later"), 1).otherwise(-1))
+                .drop(LOAD, GONE, "tw_key", "tw_later", "tw_last"))
 
     def compact(self) -> int:
         """Store the current rows as a load of their own, drop the earlier ones, and return its number."""
@@ -94,17 +121,22 @@ class DeltaTable:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(self.rows)}").where("col_name = 'Location'")
         return f"{details.first()['data_type'].rstrip('/')}/load-{uuid.uuid4().hex}"
 
-    def _store(self, batch: DataFrame, folder: str, number: int, one_row_per_key: bool = False) -> None:
+    def _store(self, batch: DataFrame, folder: str, number: int, one_row_per_key: bool = False,
+               gone: DataFrame | None = None) -> None:
         stored = self.spark.table(self.rows).drop(LOAD)
+        batch = batch.withColumn(GONE, F.lit(False))
+        if gone is not None:
+            keys = gone.select(self.key).distinct().withColumn(GONE, F.lit(True))
+            batch = batch.unionByName(keys, allowMissingColumns=True)
         types = {f.name: f.dataType for f in stored.schema.fields}
         align(batch, stored.columns, fill_missing=True, types=types).write.parquet(folder)
         if one_row_per_key:
-            check_unique_key(self.spark.read.schema(stored.schema).parquet(folder), self.key)
+            check_unique_key(self.spark.read.schema(stored.schema).parquet(folder).where(~F.col(GONE)), self.key)
         self.spark.sql(f"ALTER TABLE {quote(self.rows)} ADD PARTITION ({LOAD} = {number}) LOCATION '{folder}'")
 
     def _show(self) -> None:
-        columns = ", ".join(f"r.`{c}`" for c in table_columns(self.spark, self.rows) if c != LOAD)
+        columns = ", ".join(f"r.`{c}`" for c in table_columns(self.spark, self.rows) if c not in (LOAD, GONE))
         rows, key = quote(self.rows), f"`{self.key}`"
         self.spark.sql(f"CREATE OR REPLACE VIEW {quote(self.name)} AS SELECT {columns} FROM {rows} r LEFT SEMI JOIN"
                        f" (SELECT {key} AS tw_key, max({LOAD}) AS tw_last FROM {rows} GROUP BY {key}) l"
-                       f" ON r.{key} <=> l.tw_key AND r.{LOAD} = l.tw_last")
+                       f" ON r.{key} <=> l.tw_key AND r.{LOAD} = l.tw_last WHERE NOT r.{GONE}")

@@ -56,13 +56,18 @@ def batch_ids(feed: DataFrame) -> list[int]:
     return [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
 
 
-def by_batch(feed: DataFrame) -> Callable[[int], DataFrame]:
-    """Deal a feed out by batch, in one pass, and return a function that reads one batch and nothing else."""
+def dealt_out(feed: DataFrame, column: str) -> Callable[[object], DataFrame]:
+    """Deal a feed out by a column, in one pass, and return a function that reads the rows of one value and nothing else."""
     spark = feed.sparkSession
-    folder = job_folder(spark, "feed_by_batch")
-    cluster_by_partition(feed, ["batch_id"]).write.partitionBy("batch_id").parquet(folder)
+    folder = job_folder(spark, f"feed_by_{column}")
+    cluster_by_partition(feed, [column]).write.partitionBy(column).parquet(folder)
     dealt = spark.read.schema(feed.schema).parquet(folder).select(*feed.columns)
-    return lambda number: dealt.filter(F.col("batch_id") == number)
+    return lambda value: dealt.filter(F.col(column) == F.lit(value))
+
+
+def by_batch(feed: DataFrame) -> Callable[[int], DataFrame]:
+    """A function that reads one batch of the feed and nothing else."""
+    return dealt_out(feed, "batch_id")
 
 
 def newest_per_order(batch: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_customers", "raw_orders", "raw_payments", "order_updates", "customer_updates",
+TABLES = ("raw_customers", "raw_orders", "raw_payments", "order_updates", "preorder_updates", "customer_updates",
           "user_seed", "payment_methods", "customer", "orders", "lineitem", "events", "part")
 
 
