@@ -35,6 +35,12 @@ SIGN = "tw_sign"
 MOST_LOADS = 64
 
 
+def new_folder(spark: SparkSession, table: str) -> str:
+    """A folder for a load, new for each call, so that what a failed load left behind is never read."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'")
+    return f"{details.first()['data_type'].rstrip('/')}/load-{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class DeltaTable:
     """A table kept current by ``key``: view ``name`` shows the current rows of table ``<name>__tw_rows``.
@@ -56,7 +62,7 @@ class DeltaTable:
             raise ValueError(f"{self.name} exists already")
         columns = ", ".join(f"`{c}` {t}" for c, t in first.dtypes)
         self.spark.sql(f"CREATE TABLE {quote(self.rows)} ({columns}, {GONE} BOOLEAN, {LOAD} INT) USING parquet PARTITIONED BY ({LOAD})")
-        self._store(first, self._new_folder(), 0)
+        self._store(first, new_folder(self.spark, self.rows), 0)
         self._show()
 
     def loads(self) -> list[int]:
@@ -80,7 +86,7 @@ class DeltaTable:
         if added:
             add_columns(self.spark, self.rows, batch, added)
             self._show()
-        self._store(batch, self._new_folder(), loads[-1] + 1, one_row_per_key, gone)
+        self._store(batch, new_folder(self.spark, self.rows), loads[-1] + 1, one_row_per_key, gone)
         return loads[-1] + 1
 
     def current(self) -> DataFrame:
@@ -101,9 +107,9 @@ class DeltaTable:
             raise ValueError(f"{self.name}: the loads after {since} were folded together")
         since = max(since, first)
         rows, later = self.spark.table(self.rows), F.col(LOAD) > since
-        keys = rows.where(later).select(F.col(self.key).alias("tw_touched")).distinct()
-        last = (rows.select(self.key, LOAD).join(keys, F.col(self.key).eqNullSafe(F.col("tw_touched")))
-                .groupBy(F.col("tw_touched").alias("tw_key"), later.alias("tw_later")).agg(F.max(LOAD).alias("tw_last")))
+        touched = rows.where(later).select(F.col(self.key).alias("tw_touched"))
+        last = (rows.select(self.key, LOAD).join(touched, F.col(self.key).eqNullSafe(F.col("tw_touched")), "left_semi")
+                .groupBy(F.col(self.key).alias("tw_key"), later.alias("tw_later")).agg(F.max(LOAD).alias("tw_last")))
         same = F.col(self.key).eqNullSafe(F.col("tw_key")) & (F.col(LOAD) == F.col("tw_last"))
         return (rows.join(last, same).where(~F.col(GONE)).withColumn(SIGN, F.when(F.col("tw_later"), 1).otherwise(-1))
                 .drop(LOAD, GONE, "tw_key", "tw_later", "tw_last"))
@@ -111,16 +117,11 @@ class DeltaTable:
     def compact(self) -> int:
         """Store the current rows as a load of their own, drop the earlier ones, and return its number."""
         old = self.loads()
-        self._store(self.current(), self._new_folder(), old[-1] + 1)
+        self._store(self.current(), new_folder(self.spark, self.rows), old[-1] + 1)
         gone = ", ".join(f"PARTITION ({LOAD} = {n})" for n in old)
         self.spark.sql(f"ALTER TABLE {quote(self.rows)} DROP {gone}")
         return old[-1] + 1
 
-    def _new_folder(self) -> str:
-        """A folder for a load, new for each call, so that what a failed load left behind is never read."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(self.rows)}").where("col_name = 'Location'")
-        return f"{details.first()['data_type'].rstrip('/')}/load-{uuid.uuid4().hex}"
-
     def _store(self, batch: DataFrame, folder: str, number: int, one_row_per_key: bool = False,
                gone: DataFrame | None = None) -> None:
         stored = self.spark.table(self.rows).drop(LOAD)

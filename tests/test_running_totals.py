@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import running_totals
 from tablewright.operators.delta_loads import DeltaTable
 from tablewright.operators.running_totals import RunningTotals
 from tablewright.plans import daily_sales
@@ -37,7 +38,8 @@ def found(totals):
     return as_multiset(tuple(r) for r in totals.current().collect())
 
 
-def test_totals_equal_those_of_the_current_rows(spark, totals):
+def test_totals_equal_those_of_the_current_rows(spark, totals, monkeypatch):
+    monkeypatch.setattr(running_totals, "MOST_LOADS", 3)
     rng = random.Random(3)
     stored = [(None, "mon", 1), (1, "mon", 5), (1, "mon", 5), (2, None, None)]
     totals.source.create(spark.createDataFrame(stored, SCHEMA))
@@ -53,9 +55,9 @@ def test_totals_equal_those_of_the_current_rows(spark, totals):
             continue  # the next refresh takes in this load too
         totals.refresh()
         assert found(totals) == expected(stored), run
-        loads = totals.stored.loads()
+        before = spark.table(totals.name).inputFiles()
         totals.refresh()
-        assert totals.stored.loads() == loads
+        assert spark.table(totals.name).inputFiles() == before
         if run == 3:
             totals.source.compact()
 
