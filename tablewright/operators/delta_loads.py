@@ -10,6 +10,8 @@ A load costs as much as its batch, however large the table. It counts from the m
 is one catalog step: readers see all of a load or nothing. Reading costs an aggregate over the keys, so ``compact``
 stores the current rows as one more load now and then. That load holds all keys, which makes the earlier ones obsolete.
 
+When many batches are waiting, ``load_all`` stores them in one pass, each as the load that it would have been by itself.
+
 A load can also take keys out without putting rows in their place. ``changes`` tells which rows later loads took out and put
 in, from which totals are kept current without reading the rest (see ``tablewright.operators.running_totals``).
 """
@@ -18,12 +20,13 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.incremental import check_unique_key
-from tablewright.operators.materialize import quote, relation_kind, table_columns
+from tablewright.operators.materialize import cluster_by_partition, quote, relation_kind, table_columns
 from tablewright.operators.schema import add_columns, align
 
 LOAD = "tw_load"
@@ -35,10 +38,15 @@ SIGN = "tw_sign"
 MOST_LOADS = 64
 
 
-def new_folder(spark: SparkSession, table: str) -> str:
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where a table keeps its files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()
+    return next(row["data_type"] for row in details if row["col_name"] == "Location").rstrip("/")
+
+
+def new_folder(table_folder: str) -> str:
     """A folder for a load, new for each call, so that what a failed load left behind is never read."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'")
-    return f"{details.first()['data_type'].rstrip('/')}/load-{uuid.uuid4().hex}"
+    return f"{table_folder}/load-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -56,13 +64,17 @@ class DeltaTable:
     def rows(self) -> str:
         return f"{self.name}__tw_rows"
 
+    @cached_property
+    def _folder(self) -> str:
+        return table_folder(self.spark, self.rows)
+
     def create(self, first: DataFrame) -> None:
         """Store the first contents as they are, repeated rows included."""
         if relation_kind(self.spark, self.name) or relation_kind(self.spark, self.rows):
             raise ValueError(f"{self.name} exists already")
         columns = ", ".join(f"`{c}` {t}" for c, t in first.dtypes)
         self.spark.sql(f"CREATE TABLE {quote(self.rows)} ({columns}, {GONE} BOOLEAN, {LOAD} INT) USING parquet PARTITIONED BY ({LOAD})")
-        self._store(first, new_folder(self.spark, self.rows), 0)
+        self._store(first, new_folder(self._folder), 0)
         self._show()
 
     def loads(self) -> list[int]:
@@ -86,9 +98,30 @@ class DeltaTable:
         if added:
             add_columns(self.spark, self.rows, batch, added)
             self._show()
-        self._store(batch, new_folder(self.spark, self.rows), loads[-1] + 1, one_row_per_key, gone)
+        self._store(batch, new_folder(self._folder), loads[-1] + 1, one_row_per_key, gone)
         return loads[-1] + 1
 
+    def load_all(self, batches: DataFrame, order: str) -> int:
+        """Merge waiting batches in one pass, each as a load of its own in the order of column ``order``.
+
+        Rows without a value there belong to no batch. If a batch repeats a key, none is loaded. Returns the last load's number.
+        """
+        last = self.loads()[-1]
+        waiting = [row[0] for row in batches.select(order).where(F.col(order).isNotNull()).distinct().orderBy(order).collect()]
+        if not waiting:
+            return last
+        numbers = self.spark.createDataFrame(list(enumerate(waiting, last + 1)), f"{LOAD} int, tw_batch {dict(batches.dtypes)[order]}")
+        stored = self.spark.table(self.rows)
+        rows = batches.join(F.broadcast(numbers), F.col(order) == F.col("tw_batch")).withColumn(GONE, F.lit(False))
+        folder, types = new_folder(self._folder), {f.name: f.dataType for f in stored.schema.fields}
+        aligned = align(rows, stored.columns, fill_missing=True, types=types)
+        cluster_by_partition(aligned, [LOAD]).write.partitionBy(LOAD).parquet(folder)
+        check_unique_key(self.spark.read.schema(stored.schema).parquet(folder), [LOAD, self.key])
+        added = " ".join(f"PARTITION ({LOAD} = {n}) LOCATION '{folder}/{LOAD}={n}'"
+                         for n in range(last + 1, last + 1 + len(waiting)))
+        self.spark.sql(f"ALTER TABLE {quote(self.rows)} ADD {added}")
+        return last + len(waiting)
+
     def current(self) -> DataFrame:
         """The rows of each key's last load."""
         rows = self.spark.table(self.rows)
@@ -106,18 +139,38 @@ class DeltaTable:
         if first > since + 1:
             raise ValueError(f"{self.name}: the loads after {since} were folded together")
         since = max(since, first)
-        rows, later = self.spark.table(self.rows), F.col(LOAD) > since
-        touched = rows.where(later).select(F.col(self.key).alias("tw_touched"))
-        last = (rows.select(self.key, LOAD).join(touched, F.col(self.key).eqNullSafe(F.col("tw_touched")), "left_semi")
-                .groupBy(F.col(self.key).alias("tw_key"), later.alias("tw_later")).agg(F.max(LOAD).alias("tw_last")))
-        same = F.col(self.key).eqNullSafe(F.col("tw_key")) & (F.col(LOAD) == F.col("tw_last"))
-        return (rows.join(last, same).where(~F.col(GONE)).withColumn(SIGN, F.when(F.col("tw_later"), 1).otherwise(-1))
-                .drop(LOAD, GONE, "tw_key", "tw_later", "tw_last"))
+        # The load numbers only choose partitions, so Spark compiles the same code for every load once.
+        rows = self.spark.table(self.rows)
+        later = rows.where(F.col(LOAD) > since)
+        touched = later.select(F.col(self.key).alias("tw_touched"))
+        earlier = (rows.where(F.col(LOAD) <= since)
+                   .join(touched, F.col(self.key).eqNullSafe(F.col("tw_touched")), "left_semi"))
+        both = later.withColumn(SIGN, F.lit(1)).unionByName(earlier.withColumn(SIGN, F.lit(-1)))
+        newest = F.rank().over(Window.partitionBy(self.key, SIGN).orderBy(F.desc(LOAD)))
+        return both.withColumn("tw_rank", newest).where((F.col("tw_rank") == 1) & ~F.col(GONE)).drop(LOAD, GONE, "tw_rank")
+
+    def changes_by_load(self, since: int) -> DataFrame:
+        """What each load after load ``since`` took out and put in, told apart by ``tw_sign`` and the load's number ``tw_load``.
+
+        A row is taken out by the next load that holds its key.
+        """
+        if self.loads()[0] > since:
+            raise ValueError(f"{self.name}: the loads after {since} were folded together")
+        rows = self.spark.table(self.rows)
+        touched = rows.where(F.col(LOAD) > since).select(F.col(self.key).alias("tw_touched"))
+        later = Window.partitionBy(self.key).orderBy(F.desc(LOAD)).rangeBetween(Window.unboundedPreceding, -1)
+        known = (rows.join(touched, F.col(self.key).eqNullSafe(F.col("tw_touched")), "left_semi")
+                 .withColumn("tw_next", F.min(LOAD).over(later)).where(~F.col(GONE)))
+        events = F.array(F.struct(F.col(LOAD).alias("load"), F.lit(1).alias("sign")),
+                         F.struct(F.col("tw_next").alias("load"), F.lit(-1).alias("sign")))
+        return (known.withColumn("tw_event", F.explode(events)).where(F.col("tw_event.load") > since)
+                .withColumn(SIGN, F.col("tw_event.sign")).withColumn(LOAD, F.col("tw_event.load"))
+                .drop(GONE, "tw_next", "tw_event"))
 
     def compact(self) -> int:
         """Store the current rows as a load of their own, drop the earlier ones, and return its number."""
         old = self.loads()
-        self._store(self.current(), new_folder(self.spark, self.rows), old[-1] + 1)
+        self._store(self.current(), new_folder(self._folder), old[-1] + 1)
         gone = ", ".join(f"PARTITION ({LOAD} = {n})" for n in old)
         self.spark.sql(f"ALTER TABLE {quote(self.rows)} DROP {gone}")
         return old[-1] + 1

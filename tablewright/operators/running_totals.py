@@ -11,12 +11,13 @@ and refreshing the totals, the next refresh takes in both loads, and refreshing
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.delta_loads import MOST_LOADS, SIGN, DeltaTable, new_folder
-from tablewright.operators.materialize import quote, relation_kind
+from tablewright.operators.delta_loads import LOAD, MOST_LOADS, SIGN, DeltaTable, new_folder, table_folder
+from tablewright.operators.materialize import cluster_by_partition, quote
 
 #: Partition columns: the source's load counted up to, and whether the partition holds whole totals or a difference.
 COUNTED, WHOLE = "tw_counted", "tw_whole"
@@ -39,20 +40,37 @@ class RunningTotals:
     def refresh(self) -> None:
         """Bring the totals up to the source's last load."""
         loads = self.source.loads()
-        if not relation_kind(self.source.spark, self.name):
+        if not self.source.spark.catalog.tableExists(self.name):
             self._create()
         stored = self._partitions()
         counted = max(stored, default=None)
         if counted == loads[-1]:
             return
         if counted is None or loads[0] > counted + 1:
-            self._store(self._summed(self.source.current().withColumn(SIGN, F.lit(1))), loads[-1], whole=True)
+            self._store(self._summed(self.source.current().withColumn(SIGN, F.lit(1))), loads[-1], replaced=stored, whole=True)
             return
         changes = self._summed(self.source.changes(counted))
         if len(stored) > MOST_LOADS:
-            self._store(self._folded(self._differences().unionByName(changes)), loads[-1], whole=True)
+            self._store(self._folded(self._differences().unionByName(changes)), loads[-1], replaced=stored, whole=True)
         else:
-            self._store(changes, loads[-1], whole=False)
+            self._store(changes, loads[-1])
+
+    def refresh_each(self) -> None:
+        """Bring the totals up to the source's last load in one pass that stores the difference made by every load.
+
+        This leaves what a refresh after each of the loads would have stored, for loads that were made together.
+        """
+        stored, loads = self._partitions(), self.source.loads()
+        counted = max(stored)
+        if counted == loads[-1]:
+            return
+        folder = new_folder(self._folder)
+        changes = self._summed(self.source.changes_by_load(counted), LOAD)
+        cluster_by_partition(changes, [LOAD]).write.partitionBy(LOAD).parquet(folder)
+        changed = {row[0] for row in self.source.spark.read.parquet(folder).select(LOAD).distinct().collect()}
+        added = " ".join(f"PARTITION ({COUNTED} = {n}, {WHOLE} = false) LOCATION '{folder}/{LOAD}={n}'" for n in sorted(changed))
+        if changed:
+            self.source.spark.sql(f"ALTER TABLE {quote(self.name)} ADD {added}")
 
     def current(self) -> DataFrame:
         """One row per group that has rows."""
@@ -81,19 +99,23 @@ class RunningTotals:
         sums = [F.sum(f"`{c}`").cast(t).alias(c) for c, t in differences.dtypes if c != self.group]
         return differences.groupBy(self.group).agg(*sums).where(F.col(ROWS) > 0)
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
+    def _summed(self, rows: DataFrame, *also_by: str) -> DataFrame:
         sums = [F.sum(SIGN).alias(ROWS)]
         for name, value in self.sums.items():
             sums.append(F.coalesce(F.sum(value * F.col(SIGN)), F.lit(0)).alias(name))
             sums.append(F.coalesce(F.sum(F.when(value.isNotNull(), F.col(SIGN))), F.lit(0)).alias(f"{name}_values"))
-        return rows.groupBy(self.group).agg(*sums)
+        return rows.groupBy(self.group, *also_by).agg(*sums)
+
+    @cached_property
+    def _folder(self) -> str:
+        return table_folder(self.source.spark, self.name)
 
-    def _store(self, rows: DataFrame, counted: int, whole: bool) -> None:
+    def _store(self, rows: DataFrame, counted: int, replaced: dict[int, bool] | None = None, whole: bool = False) -> None:
         """Store a partition, which counts from the moment it is registered, and drop what whole totals replace."""
         spark, table = self.source.spark, quote(self.name)
-        folder, old = new_folder(spark, self.name), self._partitions()
+        folder = new_folder(self._folder)
         rows.write.parquet(folder)
         spark.sql(f"ALTER TABLE {table} ADD PARTITION ({COUNTED} = {counted}, {WHOLE} = {str(whole).lower()}) LOCATION '{folder}'")
-        if whole and old:
-            gone = ", ".join(f"PARTITION ({COUNTED} = {n}, {WHOLE} = {str(w).lower()})" for n, w in old.items())
+        if replaced:
+            gone = ", ".join(f"PARTITION ({COUNTED} = {n}, {WHOLE} = {str(w).lower()})" for n, w in replaced.items())
             spark.sql(f"ALTER TABLE {table} DROP {gone}")

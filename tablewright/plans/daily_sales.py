@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.delta_loads import DeltaTable
 from tablewright.operators.running_totals import RunningTotals
 from tablewright.operators.snapshots import latest_per_key
-from tablewright.plans.order_feed import VERSION_ORDER, batch_ids, by_batch, export_as_current, read_feed
+from tablewright.plans.order_feed import VERSION_ORDER, export_as_current, read_feed
 from tablewright.plans.shop import read_source
 from tablewright.session import job_database
 from tablewright.sources.tables import source, table_path
@@ -39,14 +39,15 @@ def sales_totals(orders: DeltaTable, name: str) -> RunningTotals:
 
 
 def load_daily_sales(orders: DeltaTable, totals: RunningTotals, export: DataFrame, feed: DataFrame) -> DataFrame:
-    """Start from the order export; merge each batch into the orders and bring the totals of its days up to date."""
+    """Start from the order export; merge each batch into the orders and bring the totals of its days up to date.
+
+    All batches are waiting, so they are taken in together. Each is still a load of its own and has its own difference stored.
+    """
     orders.create(export_as_current(export.distinct(), with_discount=False))
     totals.refresh()
-    batch = by_batch(feed)
-    for number in batch_ids(feed):
-        newest = latest_per_key(batch(number), "order_id", [*VERSION_ORDER, "preorder"])
-        orders.load(newest.select(*ORDER_COLUMNS))
-        totals.refresh()
+    newest = latest_per_key(feed, ["order_id", "batch_id"], [*VERSION_ORDER, "preorder"])
+    orders.load_all(newest.select(*ORDER_COLUMNS, "batch_id"), "batch_id")
+    totals.refresh_each()
     return totals.current()
 
 

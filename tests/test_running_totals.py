@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import running_totals
 from tablewright.operators.delta_loads import DeltaTable
+from tablewright.operators.incremental import DuplicateKeyError
 from tablewright.operators.running_totals import RunningTotals
 from tablewright.plans import daily_sales
 from tablewright.plans.order_feed import read_feed
@@ -94,3 +95,37 @@ def test_daily_sales(spark, tiny_dir):
     for name in ("order_updates", "preorder_updates"):
         sql = sql.replace(f"FROM {name}", f"FROM {name} WHERE {some}")
     assert_same_rows(sales, sql, tiny_dir)
+
+
+def test_a_load_and_its_totals_take_few_jobs(spark, totals):
+    """A daily schedule pays for each job hundreds of times, so a small load must not start many."""
+    totals.source.create(spark.createDataFrame([(1, "mon", 1), (2, "tue", 2)], SCHEMA))
+    totals.refresh()
+    spark.sparkContext.setJobGroup("small_load", "one load and its totals")
+    totals.source.load(spark.createDataFrame([(2, "wed", 3)], SCHEMA), one_row_per_key=False)
+    totals.refresh()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("small_load")
+    spark.sparkContext.setJobGroup("after_small_load", "other tests")
+    assert found(totals) == [("mon", 1, 1), ("wed", 1, 3)]
+    assert len(jobs) <= 5
+
+
+def test_batches_taken_in_together_leave_what_single_loads_leave(spark, totals):
+    """Every load, and every load's difference of the totals, is the same either way."""
+    together = RunningTotals(DeltaTable(spark, f"{totals.source.name}_2", "id"), f"{totals.name}_2", "day", totals.sums)
+    start = [(None, "mon", 1), (1, "mon", 5), (1, "mon", 5), (2, None, None)]
+    batches = [(7, 1, "tue", 2), (7, None, "mon", 4), (8, 3, "wed", None), (8, 1, "tue", 2), (11, 1, None, 9), (11, 2, "mon", 1)]
+    waiting = spark.createDataFrame(batches, f"batch int, {SCHEMA}")
+    for each in (totals, together):
+        each.source.create(spark.createDataFrame(start, SCHEMA))
+        each.refresh()
+    for number in (7, 8, 11):
+        totals.source.load(waiting.where(f"batch = {number}").drop("batch"))
+        totals.refresh()
+    together.source.load_all(waiting, "batch")
+    together.refresh_each()
+    together.refresh_each()
+    for one, other in ((totals.source.rows, together.source.rows), (totals.name, together.name)):
+        assert as_multiset(map(tuple, spark.table(other).collect())) == as_multiset(map(tuple, spark.table(one).collect()))
+    with pytest.raises(DuplicateKeyError):
+        together.source.load_all(spark.createDataFrame([(12, 1, "a", 1), (12, 1, "b", 1)], f"batch int, {SCHEMA}"), "batch")
