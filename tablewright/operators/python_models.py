@@ -11,13 +11,17 @@ the data still arrives as a small frame.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.materialize import store_table
 
+#: Packs that groups are dealt into when pandas takes many at once.
+PACKS = 2048
+
 
 def python_model(fn: Callable[..., DataFrame], inputs: dict[str, DataFrame], table: str) -> DataFrame:
     """Run ``fn(**inputs)`` and store the DataFrame it returns as ``table``."""
@@ -28,8 +32,14 @@ def python_model(fn: Callable[..., DataFrame], inputs: dict[str, DataFrame], tab
 
 
 def pandas_model(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                 group_by: list[str] | None = None) -> DataFrame:
-    """Apply pandas logic on executors: per group when ``group_by`` is given, else per Arrow batch."""
+                 group_by: list[str] | None = None, many_groups: bool = False) -> DataFrame:
+    """Apply pandas logic on executors: per group when ``group_by`` is given, else per Arrow batch.
+
+    A call costs about a millisecond, however small the group. With ``many_groups`` a call gets a pack of whole groups, told
+    apart by ``group_by``, and ``fn`` groups them itself. There are at most ``PACKS`` calls, however many groups.
+    """
+    if group_by and many_groups:
+        return df.groupBy(F.pmod(F.hash(*group_by), F.lit(PACKS))).applyInPandas(fn, schema=schema)
     if group_by:
         return df.groupBy(*group_by).applyInPandas(fn, schema=schema)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,25 +39,24 @@ ORDER_RHYTHM_SCHEMA = "user_id long, orders long, order_days long, median_gap_da
 
 
 def order_rhythm(days: pd.DataFrame) -> pd.DataFrame:
-    """Per customer (pandas): orders, distinct order days and the median gap between those days."""
-    dates = pd.to_datetime(days["order_date"]).sort_values()
-    gaps = dates.diff().dropna().dt.days.to_numpy()
-    return pd.DataFrame({"user_id": [days["user_id"].iloc[0]], "orders": [int(days["n"].sum())],
-                         "order_days": [len(dates)],
-                         "median_gap_days": [float(np.median(gaps)) if len(gaps) else None]})
+    """Per customer (pandas): orders, distinct order days and the median gap between those days; for many customers at once."""
+    days = days.assign(day=pd.to_datetime(days["order_date"])).sort_values(["user_id", "day"])
+    days["gap"] = days.groupby("user_id")["day"].diff().dt.days
+    return days.groupby("user_id", as_index=False).agg(orders=("n", "sum"), order_days=("day", "size"),
+                                                       median_gap_days=("gap", "median"))
 
 
 def order_rhythm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: orders, order days and median days between consecutive order days.
 
     Spark first reduces the distinct orders to one row per (customer, day)
-    with a count, so each pandas group holds at most one row per calendar
-    day, however many orders a customer (such as the guest account) has.
+    with a count, so each customer has at most one row per calendar
+    day in pandas, however many orders a customer (such as the guest account) has.
     """
     orders = (read_source(spark, data_dir, "raw_orders").distinct()
               .filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull()))
     per_day = orders.groupBy("user_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
-    return pandas_model(per_day, order_rhythm, ORDER_RHYTHM_SCHEMA, group_by=["user_id"])
+    return pandas_model(per_day, order_rhythm, ORDER_RHYTHM_SCHEMA, group_by=["user_id"], many_groups=True)
 
 
 ORDER_RHYTHM_SQL = """
