@@ -109,25 +109,21 @@ def relation_diff(a: DataFrame, b: DataFrame, columns: list[str] | None = None)
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: position, simple type name, row, NULL and distinct counts.
 
-    All measures of a table come from one aggregate over one scan. Distinct
-    counts shuffle every value, so a long text is counted by its digest.
+    Each column is measured by itself and only that column is read for it, so a task holds the distinct values of one
+    column, not of all. Distinct counts shuffle every value, so a long text is counted by its digest.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__tw_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count(_c(f.name)).alias(f"__tw_n{i}"))
+    parts = []
+    for i, f in enumerate(df.schema.fields):
         value = _c(f.name)
         if f.dataType.typeName() == "string":
             value = F.when(F.octet_length(value) > 32, F.md5(value)).otherwise(value)
-        aggs.append(F.countDistinct(value).alias(f"__tw_d{i}"))
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col("__tw_rows").cast("bigint").alias("row_count"),
-                        (F.col("__tw_rows") - F.col(f"__tw_n{i}")).cast("bigint").alias("null_count"),
-                        F.col(f"__tw_d{i}").cast("bigint").alias("distinct_count"))
-               for i, f in enumerate(fields)]
-    return one.select(F.inline(F.array(*entries)))
+        measured = df.select(value.alias("v")).agg(F.count(F.lit(1)).alias("rows"), F.count("v").alias("filled"),
+                                                   F.countDistinct("v").alias("distinct_count"))
+        parts.append(measured.select(
+            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows").alias("row_count"),
+            (F.col("rows") - F.col("filled")).alias("null_count"), "distinct_count"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def catalog_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewright.operators import checks
+from tablewright.operators import checks, python_models
 from tablewright.operators import incremental as inc
 from tablewright.operators.materialize import declared_types, store_table, table_columns
 from tablewright.operators.python_models import pandas_model
@@ -61,3 +61,24 @@ def test_pandas_model_per_batch(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(20)], "id long, x double")
     out = pandas_model(df, lambda p: p.assign(y=p["x"] * 2), "id long, x double, y double")
     assert sorted(r.y for r in out.collect()) == [2.0 * i for i in range(20)]
+
+
+def test_pandas_model_takes_many_whole_groups_per_call(spark, monkeypatch):
+    monkeypatch.setattr(python_models, "PACKS", 3)
+    rows = spark.range(500).selectExpr("if(id % 100 = 0, null, id % 100) AS k", "id AS x")
+
+    def sums(pack):
+        return pack.groupby("k", dropna=False, as_index=False).agg(x=("x", "sum"), rows=("x", "size")).assign(packed=len(pack))
+    out = pandas_model(rows, sums, "k long, x long, rows long, packed long", group_by=["k"], many_groups=True).collect()
+    assert len(out) == 100 and all(r.rows == 5 for r in out)
+    assert {r.k: r.x for r in out} == {k or None: 1000 + 5 * k for k in range(100)}
+    assert len({r.packed for r in out}) <= 3 and min(r.packed for r in out) > 5
+
+
+def test_profile_measures_each_column_by_itself(spark):
+    """One aggregate with several distinct counts would copy each row once per column and hold all values in one task."""
+    rows = spark.createDataFrame([(1, "a" * 40, None), (1, None, None), (2, "a" * 40, None)], "x int, y string, z date")
+    profile = checks.profile_table("t", rows)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[1:] for r in profile.orderBy("position").collect()] == [
+        ("x", 1, "int", 3, 0, 2), ("y", 2, "string", 3, 1, 1), ("z", 3, "date", 3, 3, 0)]
