@@ -39,6 +39,10 @@ PAIR_BITS = 27
 #: Slots counted together; their numbers fit 16 bits.
 GROUP_BITS = 16
 
+#: Bytes of text whose suffixes a task makes at once. They take a hundred times as much memory, and more text would hardly
+#: fold better: suffixes of 2 MB at once are only a twentieth fewer.
+BYTES_AT_ONCE = 250_000
+
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _SPACES = np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number whose bits are well spread
@@ -114,7 +118,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in in_parts(batches):
+    for batch in in_parts(batches, most_bytes=BYTES_AT_ONCE):
         words, text, goes_on = words_of(batch.column("text"))
         lang = _languages(batch, text)
         slots = _pair_slots(words, lang)
@@ -163,26 +167,39 @@ def _edge(suffixes: np.ndarray, last: bool) -> np.ndarray:
     return suffixes[0]
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words in order, the suffixes as rows of their numbers there (filled up with -1), and how often each occurs.
+
+    Words are numbered batch by batch, so a task never holds all its suffixes spelled out.
+    """
+    coded, weights = [], []
+    for batch in batches:
+        columns = pa.chunked_array([batch.column(name) for name in ("lang", *WORD_COLUMNS)])
+        coded.append(columns.combine_chunks().dictionary_encode())
+        weights.append(batch.column("n").to_numpy())
+    if not sum(map(len, coded)):
+        return pa.array([], pa.string()), np.zeros((0, 1 + MOST_WORDS), np.int32), np.zeros(0, np.int64)
+    chunks = pa.chunked_array(coded).unify_dictionaries().chunks
+    words = chunks[0].dictionary
+    in_order = pc.sort_indices(words.cast(pa.binary()))
+    rank = np.full(len(words) + 1, -1, np.int32)  # the last one is what -1 points at
+    rank[in_order.to_numpy()] = np.arange(len(words))
+    suffixes = [rank[chunk.indices.fill_null(-1).to_numpy()].reshape(1 + MOST_WORDS, -1).T for chunk in chunks]
+    return words.take(in_order), np.concatenate(suffixes), np.concatenate(weights)
+
+
 def _count_beginnings(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Phrases of a range of suffixes: the frequent ones, and those at its edges, which other ranges may share."""
-    parts = [batch for batch in batches if len(batch)]
-    if not parts:
+    spellings, suffixes, weights = _numbered(batches)
+    if not len(suffixes):
         return
-    table = pa.Table.from_batches(parts)
-    names = ["lang", *WORD_COLUMNS]
-    coded = pa.chunked_array([c for name in names for c in table[name].chunks]).combine_chunks().dictionary_encode()
-    in_order = pc.sort_indices(coded.dictionary.cast(pa.binary())).to_numpy()
-    rank = np.empty(len(in_order), np.int64)
-    rank[in_order] = np.arange(len(in_order))
-    codes = coded.indices.fill_null(-1).to_numpy()
-    suffixes = np.where(codes >= 0, rank[codes], -1).reshape(len(names), len(table)).T
-    weights = table["n"].to_numpy()
 
     found = dict(frequent_beginnings(suffixes, weights, least))
     for edge in (_edge(suffixes, last=False), _edge(suffixes, last=True)):
         for n in range(1, int((edge >= 0).sum()) + 1):
             found[tuple(edge[:n].tolist())] = int(weights[(suffixes[:, :n] == edge[:n]).all(1)].sum())
-    spelled = coded.dictionary.take(pa.array(in_order)).to_pylist()
+    used = np.unique([word for beginning in found for word in beginning])
+    spelled = dict(zip(used.tolist(), spellings.take(pa.array(used)).to_pylist()))
     yield pa.RecordBatch.from_arrays(
         [pa.array([spelled[b[0]] for b in found], pa.string()), pa.array([" ".join(spelled[w] for w in b[1:]) for b in found], pa.string()),
          pa.array([len(b) - 1 for b in found], pa.int32()), pa.array(list(found.values()), pa.int64())],

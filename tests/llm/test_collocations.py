@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import collocations
@@ -75,3 +76,14 @@ def test_quicksort_finds_all_frequent_beginnings():
     for row, n in zip(suffixes.tolist(), weights.tolist()):
         want.update({tuple(row[:k]): n for k in range(1, 5) if row[k - 1] >= 0})
     assert dict(collocations.frequent_beginnings(suffixes, weights, 30)) == {x: n for x, n in want.items() if n >= 30}
+
+
+def test_suffixes_are_made_from_little_text_at_once():
+    """A task's memory follows the suffixes that it holds at once, so long batches come out in small ones."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"word{n}" for n in range(5000)], k=1000)) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+    every_pair = np.full(1 << (collocations.PAIR_BITS - 3), 255, np.uint8)
+    made = list(collocations._suffixes(iter([batch]), every_pair))
+    assert sum(int(np.sum(part["n"].to_numpy())) for part in made) == 200_000
+    assert max(part.nbytes for part in made) < 3_000_000
