@@ -244,10 +244,10 @@ def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> DataFra
         # Buckets grow with the corpus, so their first documents are never broadcast.
         centres = (members.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
                    .select("bucket", "a").hint("merge"))
-        pairs = members.join(centres, "bucket").where("a <> b").select("a", "b").distinct()
+        pairs = stored(members.join(centres, "bucket").where("a <> b").select("a", "b").distinct(), "candidates")
         if compared is not None:
-            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
+            # Stored first, or Spark looks up a pair once for each bucket in which it meets.
+            pairs = stored(pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti"), "new-candidates")
         if pairs.isEmpty():
             break
         aligned = stored(pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")

@@ -127,6 +127,21 @@ def test_near_duplicates_inside_a_shared_passage(spark):
     assert found >= 38, found
 
 
+def test_pairs_that_meet_in_many_buckets_are_looked_up_once(spark, monkeypatch):
+    """Documents that share a passage meet in many buckets; only distinct pairs are compared with those known already."""
+    looked_up, store = [], near_duplicates.stored
+
+    def watched(df, job):
+        if "LeftAnti" in (plan := df._jdf.queryExecution().optimizedPlan().toString()):
+            looked_up.append(plan)
+        return store(df, job)
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    rows = [(i, f"{sentence(100, 70)} {sentence(200 + i, 30)}") for i in range(40)]
+    table = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "id AS version", "text")
+    assert near_duplicates.near_duplicate_groups(table).where("group_id <> id").count() == 0
+    assert looked_up and not any("Aggregate" in plan for plan in looked_up)
+
+
 @pytest.mark.parametrize(("n_words", "share", "least"), [
     (5, 0.2, 1), (9, 0.11, 1), (14, 0.14, 1), (15, 0.2, 0.95), (20, 0.2, 0.95), (30, 0.2, 0.95), (60, 0.2, 0.9), (70, 0.2, 0.9),
     (100, 0.1, 0.99), (100, 0.15, 0.97), (100, 0.2, 0.9), (200, 0.2, 0.85)])
