@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import in_parts, text_buffer
 from tablewright.llm.text import documents, stored
+from tablewright.operators.materialize import shuffle_partitions
 
 MOST_WORDS = 5
 MIN_COUNT = 100
@@ -42,6 +43,8 @@ GROUP_BITS = 16
 #: Bytes of text whose suffixes a task makes at once. They take a hundred times as much memory, and more text would hardly
 #: fold better: suffixes of 2 MB at once are only a twentieth fewer.
 BYTES_AT_ONCE = 250_000
+#: Suffixes that a task puts in order, about.
+SUFFIXES_AT_ONCE = 1_500_000
 
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _SPACES = np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
@@ -98,19 +101,26 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
 
 
 def _add_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
+    """Add up the counts of each group. Its rows come one after the other, so only one group is held at a time."""
+    def frequent(group: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), pa.array([np.packbits(total >= least).tobytes()], pa.binary())],
+                                          names=["slots", "bits"])
+    total, current = np.zeros(1 << GROUP_BITS, np.uint64), None
     for batch in batches:
         for group, low, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            total = totals.setdefault(group, np.zeros(1 << GROUP_BITS, np.uint64))
+            if current is not None and group != current:
+                yield frequent(current)
+                total[:] = 0
+            current = group
             total[np.frombuffer(low, np.uint16)] += np.frombuffer(counts, np.uint32)
-    bits = [np.packbits(total >= least).tobytes() for total in totals.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(bits, pa.binary())], names=["slots", "bits"])
+    if current is not None:
+        yield frequent(current)
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     """One bit per slot: whether the pairs of words in it are ``least`` together. Texts are rows (lang, text)."""
     counted = texts.mapInArrow(partial(_count_pairs, least=least), "slots int, low binary, counts binary")
-    added = counted.repartition("slots").mapInArrow(partial(_add_pairs, least=least), "slots int, bits binary")
+    added = counted.repartition("slots").sortWithinPartitions("slots").mapInArrow(partial(_add_pairs, least=least), "slots int, bits binary")
     bits = np.zeros((1 << (PAIR_BITS - GROUP_BITS), (1 << GROUP_BITS) // 8), np.uint8)
     for row in added.collect():
         bits[row["slots"]] = np.frombuffer(row["bits"], np.uint8)
@@ -214,7 +224,8 @@ def count_phrases(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     suffixes = stored(texts.mapInArrow(partial(_suffixes, frequent=frequent_pairs(texts, least)), SUFFIXES), "suffixes")
-    return (suffixes.repartitionByRange("lang", *WORD_COLUMNS)
+    ranges = max(shuffle_partitions(docs.sparkSession), -(-suffixes.count() // SUFFIXES_AT_ONCE))
+    return (suffixes.repartitionByRange(ranges, "lang", *WORD_COLUMNS)
             .mapInArrow(partial(_count_beginnings, least=least), "lang string, phrase string, size int, n long")
             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 

@@ -87,3 +87,30 @@ def test_suffixes_are_made_from_little_text_at_once():
     made = list(collocations._suffixes(iter([batch]), every_pair))
     assert sum(int(np.sum(part["n"].to_numpy())) for part in made) == 200_000
     assert max(part.nbytes for part in made) < 3_000_000
+
+
+def test_sums_of_pairs_are_given_out_group_by_group():
+    """A task may get any number of groups, so it must not gather their sums."""
+    taken = []
+
+    def rows():
+        for group in (0, 0, 1, 2):
+            taken.append(group)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([group], pa.int32()), pa.array([np.array([group + 8], np.uint16).tobytes()], pa.binary()),
+                 pa.array([np.array([5], np.uint32).tobytes()], pa.binary())], names=["slots", "low", "counts"])
+    sums = collocations._add_pairs(rows(), least=10)
+    first = next(sums).to_pylist()[0]
+    assert taken == [0, 0, 1]
+    assert first["slots"] == 0 and np.flatnonzero(np.unpackbits(np.frombuffer(first["bits"], np.uint8))).tolist() == [8]
+    assert [(part["slots"][0].as_py(), any(part["bits"][0].as_py())) for part in sums] == [(1, False), (2, False)]
+
+
+def test_ranges_of_suffixes_stay_small(spark, monkeypatch):
+    """More suffixes make more ranges, not larger ones, and phrases cut by many edges are still counted in full."""
+    monkeypatch.setattr(collocations, "SUFFIXES_AT_ONCE", 20)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    ranges = re.findall(r"rangepartitioning\(.*, (\d+)\)", collocations.count_phrases(docs, 20)._jdf.queryExecution().executedPlan().toString())
+    assert ranges and int(ranges[0]) > 20
+    assert sorted(tuple(r) for r in collocations.collocations(docs, 20, 15).collect()) == naive_collocations(rows, 20, 15)
