@@ -12,8 +12,9 @@ Documents that agree on a sketch form a bucket, and each is compared with the bu
 an alignment of its words needs few enough edits. Members unlike the first one may still be like each other, as where many
 documents share a passage. What sets such a member apart is what it has and the first document lacks, so it gets further
 keys from just these words and pairs of words. Members that agree on one form a smaller bucket and are compared with the
-first document there, until no new pair meets. Groups are the connected components of the links. Exact copies are folded
-before all this.
+one of them that has most links so far, until no new pair meets: what is like many texts is likely to be like more. Groups are
+the connected components of the links. They are kept up to date on the way, as a smaller bucket whose members are all in one
+group has nothing left to join. Exact copies are folded before all this.
 """
 
 from __future__ import annotations
@@ -234,16 +235,42 @@ def _align(batches: Iterator[pd.DataFrame], similarity: float, taken: int) -> It
         yield batch[["a", "b"]].assign(close=np.array(close, bool), further=pd.Series(further, batch.index, object))
 
 
-def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
-    """Verified pairs (a, b) of the texts in ``firsts`` (id, n_words, words) that meet in a bucket of (id, sketch)."""
+def _between(compared: DataFrame) -> DataFrame:
+    """Links (a, b), each once, from compared pairs; a pair may have been compared both ways."""
+    return compared.where("close").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (node, component) after more links (a, b), which may name new nodes."""
+    between = (links.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+               .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+    merged = stored(connected_components(between), "merged-groups")
+    into = merged.toDF("component", "into")
+    old = groups.join(into, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return stored(old.unionAll(merged.join(groups, "node", "left_anti")), "groups")
+
+
+def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Verified pairs (a, b) of the texts in ``firsts`` (id, n_words, words) that meet in a bucket of (id, sketch).
+
+    Also the groups (node, component) that these links make.
+    """
     texts = firsts.select("id", "words")
     members = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("bucket"))
     compared = None
     taken = 2
     while True:
-        # Buckets grow with the corpus, so their first documents are never broadcast.
-        centres = (members.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
-                   .select("bucket", "a").hint("merge"))
+        if compared is None:  # no links yet, so each text is a group
+            centre, group = F.min("b"), "b"
+        else:
+            centre, group = F.min(F.struct(-F.col("n_links"), "b"))["b"], "group"
+        # Buckets grow with the corpus, so the documents that others are compared with are never broadcast.
+        centres = (members.groupBy("bucket").agg(centre.alias("a"), F.min(group).alias("low"), F.max(group).alias("high"))
+                   .where("low < high").select("bucket", "a").hint("merge"))
         pairs = stored(members.join(centres, "bucket").where("a <> b").select("a", "b").distinct(), "candidates")
         if compared is not None:
             # Stored first, or Spark looks up a pair once for each bucket in which it meets.
@@ -253,17 +280,22 @@ def _links(sketches: DataFrame, firsts: DataFrame, similarity: float) -> DataFra
         aligned = stored(pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
                          .mapInPandas(partial(_align, similarity=similarity, taken=taken),
                                       "a long, b long, close boolean, further array<long>"), "compared")
-        unlike = aligned.where("NOT close")
+        unlike, close = aligned.where("NOT close"), aligned.where("close").select("a", "b")
+        groups = stored(connected_components(close), "groups") if compared is None else _joined(groups, close)
         if compared is None:
             # Only these can meet again.
             texts = stored(texts.join(unlike.select(F.col("b").alias("id")).distinct(), "id", "left_semi"), "unlike-texts")
         compared = aligned if compared is None else compared.unionAll(aligned)
-        members = (unlike.select("a", "b", F.explode("further").alias("key"))
-                   .select("b", F.xxhash64("a", "key").alias("bucket")))
+        known = stored(groups.toDF("b", "group").join(_link_counts(_between(compared)).toDF("b", "n_links"), "b"), "linked-texts")
+        members = (unlike.join(known, "b", "left")
+                   .select("a", "b", F.coalesce("group", "b").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                           F.explode("further").alias("key"))
+                   .select("b", F.xxhash64("a", "key").alias("bucket"), "group", "n_links"))
         taken += 1  # longer keys part documents that are still together by chance
     if compared is None:
-        return firsts.sparkSession.createDataFrame([], "a long, b long")
-    return compared.where("close").select("a", "b")
+        none = firsts.sparkSession.createDataFrame
+        return none([], "a long, b long"), none([], "node long, component long")
+    return _between(compared), groups
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -286,11 +318,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     sketches = stored(firsts.select("id", "words").mapInArrow(partial(_sketch, similarity=similarity), "id long, sketch long"),
                       "sketches")
-    links = _links(sketches, firsts, similarity)
+    links, components = _links(sketches, firsts, similarity)
 
-    components = connected_components(links)
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links")))
-    groups = components.join(degrees, "node").withColumnRenamed("node", "first_id")
+    groups = components.join(_link_counts(links), "node").withColumnRenamed("node", "first_id")
     grouped = copies.join(groups, "first_id", "left")
     return (base.select("id", "version", "copy", "copy_check", "n_words")
             .join(grouped, ["copy", "copy_check"], "left")

@@ -142,6 +142,24 @@ def test_pairs_that_meet_in_many_buckets_are_looked_up_once(spark, monkeypatch):
     assert looked_up and not any("Aggregate" in plan for plan in looked_up)
 
 
+def test_copies_in_one_group_are_not_compared_again_and_again(spark, monkeypatch):
+    """Edited copies of one text, many of them just too different from each other, need few comparisons after the first ones."""
+    later, store = [], near_duplicates.stored
+
+    def watched(df, job):
+        result = store(df, job)
+        if job == "new-candidates":
+            later.append(result.count())
+        return result
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    rng = random.Random(4)
+    text = sentence(300, 150).split()
+    rows = [(i, " ".join(w if rng.random() > 0.1 else f"new{rng.randrange(200)}" for w in text)) for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "id AS version", "text")
+    groups = near_duplicates.near_duplicate_groups(table).select("group_id").distinct().count()
+    assert sum(later) < 5 * len(rows) and groups <= 20, (later, groups)
+
+
 @pytest.mark.parametrize(("n_words", "share", "least"), [
     (5, 0.2, 1), (9, 0.11, 1), (14, 0.14, 1), (15, 0.2, 0.95), (20, 0.2, 0.95), (30, 0.2, 0.95), (60, 0.2, 0.9), (70, 0.2, 0.9),
     (100, 0.1, 0.99), (100, 0.15, 0.97), (100, 0.2, 0.9), (200, 0.2, 0.85)])
